@@ -16,7 +16,20 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.replay import loads_in_turn
 from pitwall.plans.staging import ENTRY_CAR, entry_car, with_lap_id, with_result_id
-from pitwall.sources.landing import landed_laps, landed_results
+from pitwall.schemas import RAW_RESULT_FIELDS, RAW_RESULT_SCHEMA
+from pitwall.sources.landing import (
+    LAP_TABLE,
+    RESULT_TABLE,
+    calendar,
+    conform_laps,
+    conform_results,
+    landed_laps,
+    landed_results,
+    scan_lap_files,
+    scan_result_files,
+    table_path,
+)
+from pitwall.sources.landing_writer import land_races, read_landed_lap_folders, read_landed_result_folders
 from pitwall.sources.raw_tables import RawTable, lap_table, new_rows, result_table
 from pitwall.sources.storage import fresh_dir
 
@@ -169,3 +182,88 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     load_all(spark, root, warehouse)
     load_all(spark, root, warehouse)
     return table_sizes(warehouse)
+
+
+# Landing and trial runs -------------------------------------------------------------
+
+def land_race_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land every non-testing race's laps and results, one folder per race,
+    and read the lap folders back."""
+    target = fresh_dir(spark, "landing")
+    cal = calendar(spark, root)
+    land_races(scan_lap_files(spark, table_path(root, LAP_TABLE)), cal, f"{target}/laps")
+    land_races(scan_result_files(spark, table_path(root, RESULT_TABLE)), cal, f"{target}/results")
+    return read_landed_lap_folders(spark, f"{target}/laps")
+
+
+def first_race(cal: DataFrame, year: int) -> int | None:
+    """Round number of the season's first non-testing event."""
+    events = cal.where((F.col("year") == year) & ~F.col("EventFormat").eqNullSafe(F.lit("testing")))
+    return events.agg(F.min("RoundNumber")).first()[0]
+
+
+def trial_first_race(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Trial run: land and load only the season's first non-testing event.
+
+    The event's latest lap and result files are landed and loaded into empty
+    raw tables; the stored laps are returned. If the event has no landed laps
+    the result is empty; no other event is tried.
+    """
+    year = latest_season(spark, root) if year is None else year
+    cal = calendar(spark, root)
+    event = first_race(cal, year)
+    target = fresh_dir(spark, "trial")
+    laps_src = scan_lap_files(spark, table_path(root, LAP_TABLE))
+    results_src = scan_result_files(spark, table_path(root, RESULT_TABLE))
+    race = (F.col("year") == year) & (F.col("event_id") == F.lit(event))
+    land_races(laps_src.where(race), cal, f"{target}/landing/laps")
+    land_races(results_src.where(race), cal, f"{target}/landing/results")
+    warehouse = Warehouse(spark, f"{target}/warehouse").ensure()
+    laps = keyed_laps(conform_laps(read_landed_lap_folders(spark, f"{target}/landing/laps")))
+    results = keyed_results(conform_results(read_landed_result_folders(spark, f"{target}/landing/results")))
+    merge_season(warehouse.laps, laps, LAP_KEY, year)
+    merge_season(warehouse.results, results, RESULT_KEY, year)
+    return warehouse.laps.read()
+
+
+# Latest-wins load --------------------------------------------------------------------
+
+def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the greatest by ``order`` (latest landing first).
+
+    A max over a struct is a partial aggregate, so a key holding many rows is
+    reduced on each task before the shuffle.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in order]))
+    return rows.groupBy(*key).agg(best.alias("_best")).select("_best.*")
+
+
+def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Stored rows updated by the batch: per key, the row with the latest
+    ``loaded_at`` wins; new keys are inserted."""
+    both = stored.select(*columns).unionByName(batch.select(*columns))
+    order = ["loaded_at"] + [c for c in columns if c != "loaded_at"]
+    return latest_per_key(both, key, order).select(*columns)
+
+
+def upsert_corrected_results(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-wins load of results: later landings replace earlier versions.
+
+    Rows without a driver number have no key; they are set aside in a
+    quarantine folder instead of being stored. The table is written
+    partitioned by year, and only the seasons in the batch are replaced.
+    """
+    target = fresh_dir(spark, "upsert")
+    table_path_ = f"{target}/results_latest"
+    quarantine = f"{target}/quarantine"
+    columns = [n for n, _ in RAW_RESULT_FIELDS]
+    batch = with_result_id(landed_results(spark, root)).withColumnRenamed("landed_at", "loaded_at")
+    batch.where(F.col("result_id").isNull()).write.mode("append").partitionBy("year").parquet(quarantine)
+    keyed = batch.where(F.col("result_id").isNotNull())
+    spark.createDataFrame([], RAW_RESULT_SCHEMA).write.mode("ignore").partitionBy("year").parquet(table_path_)
+    stored = spark.read.schema(RAW_RESULT_SCHEMA).parquet(table_path_)
+    merged = upsert_rows(stored, keyed, ["year", "event_id", "DriverNumber"], columns).checkpoint(eager=True)
+    (merged.repartition("year", "event_id").sortWithinPartitions("event_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(table_path_))
+    return spark.read.schema(RAW_RESULT_SCHEMA).parquet(table_path_).select(*columns)
