@@ -61,7 +61,7 @@ def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -
     if covered is not None:
         replay = replay.where(F.col("loaded_at") > F.lit(covered))
     stored = table.read().where(F.col("year") == F.lit(year))
-    return table.write_load(new_rows(replay, stored, table.id_col), table.next_load_id(), year, until)
+    return table.write_load(new_rows(replay, stored, table.id_col), table.next_load_id(), {year: until})
 
 
 def landed_years(*frames: DataFrame) -> list[int]:

@@ -75,8 +75,15 @@ class RawTable:
         """Latest landing time already loaded for ``year``, or None."""
         return self.ledger().where(F.col("year") == year).agg(F.max("source_until")).first()[0]
 
-    def write_load(self, rows: DataFrame, load_id: int, year: int, source_until) -> int:
-        """Store one load's rows for one season and commit it in the ledger."""
+    def is_committed(self, load_id: int) -> bool:
+        return self.ledger().where(F.col("load_id") == load_id).limit(1).count() > 0
+
+    def write_load(self, rows: DataFrame, load_id: int, covered: dict) -> int:
+        """Store one load's rows and commit it in the ledger.
+
+        ``covered`` maps each season the load is responsible for to the latest
+        landing time it covers; each gets a ledger row, even with no new rows.
+        """
         # The new rows were found by reading this table; checkpoint them first so
         # the write never reads the folder it replaces partitions of.
         staged = rows.select(*self.columns).withColumn("load_id", F.lit(load_id).cast("long"))
@@ -84,13 +91,15 @@ class RawTable:
         clustered = staged.repartition("year", "event_id").sortWithinPartitions("event_id")
         (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "load_id").parquet(self.path))
-        written = (
+        written = {
+            r["year"]: r["n"] for r in
             self.spark.read.schema(self.schema).parquet(self.path)
-            .where((F.col("year") == year) & (F.col("load_id") == load_id)).count()
-        )
-        entry = self.spark.createDataFrame([(load_id, year, source_until, written)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return written
+            .where(F.col("load_id") == load_id).groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        entries = [(load_id, y, until, written.get(y, 0)) for y, until in sorted(covered.items())]
+        self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.ledger_path)
+        return sum(written.values())
 
 
 def lap_table(spark: SparkSession, path: str) -> RawTable:
