@@ -45,31 +45,38 @@ def keyed_results(conformed: DataFrame) -> DataFrame:
     return with_result_id(conformed)
 
 
-def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -> int:
-    """Load one season's landed rows into ``table``; returns rows inserted.
-
-    Skips the season when the ledger already covers its latest landing.
+def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list[int] | None = None) -> int:
+    """Load the landed rows of ``years`` (all landed seasons by default) into
+    ``table`` as one load; returns the rows inserted.
+
+    Seasons whose latest landing the ledger already covers are skipped; for a
+    season loaded before, only landings after the covered time are replayed.
+    Seasons never share a key, so loading several together gives the same rows
+    as loading them one after another, in any order.
     """
-    rows = keyed.where(F.col("year") == F.lit(year))
-    until = rows.agg(F.max("landed_at")).first()[0]
-    if until is None:
-        return 0
-    covered = table.covered_until(year)
-    if covered is not None and until <= covered:
+    rows = keyed if years is None else keyed.where(F.col("year").isin(list(years)))
+    until = {r["year"]: r["until"] for r in
+             rows.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
+    covered = {r["year"]: r["covered"] for r in
+               table.ledger().groupBy("year").agg(F.max("source_until").alias("covered")).collect()}
+    pending = {y: t for y, t in until.items() if covered.get(y) is None or t > covered[y]}
+    if not pending:
         return 0
+    rows = rows.where(F.col("year").isin(list(pending)))
     replay = loads_in_turn(rows, table.id_col, key, table.columns)
-    if covered is not None:
-        replay = replay.where(F.col("loaded_at") > F.lit(covered))
-    stored = table.read().where(F.col("year") == F.lit(year))
-    return table.write_load(new_rows(replay, stored, table.id_col), table.next_load_id(), {year: until})
+    seen = {y: covered[y] for y in pending if covered.get(y) is not None}
+    if seen:
+        later = F.lit(True)
+        for y, t in seen.items():
+            later = later & ((F.col("year") != F.lit(y)) | (F.col("loaded_at") > F.lit(t)))
+        replay = replay.where(later)
+    stored = table.read().where(F.col("year").isin(list(pending)))
+    return table.write_load(new_rows(replay, stored, table.id_col), table.next_load_id(), pending)
 
 
-def landed_years(*frames: DataFrame) -> list[int]:
-    """Seasons present in any of the frames, ascending (a handful of values)."""
-    years = frames[0].select("year")
-    for f in frames[1:]:
-        years = years.unionByName(f.select("year"))
-    return [r[0] for r in years.distinct().orderBy("year").collect() if r[0] is not None]
+def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -> int:
+    """Load one season's landed rows into ``table``."""
+    return merge_seasons(table, keyed, key, [year])
 
 
 class Warehouse:
@@ -88,19 +95,18 @@ class Warehouse:
 
 def load_all(spark: SparkSession, landing_root: str, warehouse: Warehouse,
              stop=None) -> None:
-    """Load every landed season, laps then results, in ascending year.
+    """Load every landed season, laps then results.
 
-    ``stop`` is called before each season load with (table name, year); it
-    lets an operator drill or a test interrupt the run at a chosen point.
+    ``stop`` is called before each table's load with the table name; it lets
+    an operator drill or a test interrupt the run at a chosen point.
     """
     laps = keyed_laps(landed_laps(spark, landing_root))
     results = keyed_results(landed_results(spark, landing_root))
     warehouse.ensure()
-    for year in landed_years(laps, results):
-        for table, keyed, key in ((warehouse.laps, laps, LAP_KEY), (warehouse.results, results, RESULT_KEY)):
-            if stop is not None:
-                stop(table.name, year)
-            merge_season(table, keyed, key, year)
+    for table, keyed, key in ((warehouse.laps, laps, LAP_KEY), (warehouse.results, results, RESULT_KEY)):
+        if stop is not None:
+            stop(table.name)
+        merge_seasons(table, keyed, key)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -148,34 +154,32 @@ class Interrupted(RuntimeError):
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Interrupt the all-season load twice, restart it each time, and report
-    the raw tables, which must equal those of one uninterrupted run.
-
-    The first stop comes before the second season's results are loaded; the
-    second leaves a half-written, uncommitted lap load behind, which the
-    restart replaces.
+    """Interrupt the all-season load, restart it, and report the raw tables,
+    which must equal those of one uninterrupted run.
+
+    The run stops after the laps are loaded and before the results; then a
+    results write is cut short, leaving the first race of the last season in
+    the folder under the id the results load takes, with no ledger row. The
+    restart skips the committed lap load and replaces the partial results; a
+    second restart changes nothing.
     """
     warehouse = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    laps = keyed_laps(landed_laps(spark, root))
-    results = keyed_results(landed_results(spark, root))
-    years = landed_years(laps, results)
 
-    def stop_before_second_results(name, year):
-        if name == "results_raw" and len(years) > 1 and year == years[1]:
-            raise Interrupted(f"stopped before {name} {year}")
+    def stop_before_results(name):
+        if name == "results_raw":
+            raise Interrupted(f"stopped before {name}")
 
     try:
-        load_all(spark, root, warehouse, stop=stop_before_second_results)
+        load_all(spark, root, warehouse, stop=stop_before_results)
     except Interrupted:
         pass
 
-    # A write cut short: the first race of the last season sits in the folder
-    # under the id the next lap load takes, with no ledger row.
-    last = years[-1]
-    table = warehouse.laps
-    season = laps.where(F.col("year") == last)
+    results = keyed_results(landed_results(spark, root)).withColumn("loaded_at", F.col("landed_at"))
+    table = warehouse.results
+    last = results.agg(F.max("year")).first()[0]
+    season = results.where(F.col("year") == last)
     first_race = season.agg(F.min("event_id")).first()[0]
-    partial = season.where(F.col("event_id") == first_race).withColumn("loaded_at", F.col("landed_at"))
+    partial = season.where(F.col("event_id") == first_race)
     (partial.select(*table.columns).withColumn("load_id", F.lit(table.next_load_id()).cast("long"))
      .write.mode("append").partitionBy("year", "load_id").parquet(table.path))
 
