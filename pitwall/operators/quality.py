@@ -73,37 +73,48 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
-def _row(model: str, col: str, check: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-        F.lit(check).alias("check_name"), F.col("failures").cast("long").alias("failures"),
-    )
-
-
 def model_checks(model: str, df: DataFrame, dimension: DataFrame | None,
                  checks: list[tuple[str, str, str]] = CHECKS) -> DataFrame | None:
-    """All declared checks of one model as report rows."""
+    """All declared checks of one model as report rows, in one pass.
+
+    The model is left-joined to the distinct dimension keys (a broadcast while
+    the dimension is small) to flag orphans, grouped once by the column under
+    a uniqueness check, and folded into one row of counts, which is then
+    unpivoted into report rows. A hot id value is combined on each task
+    before the shuffle, like any other aggregate.
+    """
     mine = [(c, k) for m, c, k in checks if m == model]
     if not mine:
         return None
-    parts: list[DataFrame] = []
+    unique = [c for c, k in mine if k == UNIQUE]
     nulls = [c for c, k in mine if k == NOT_NULL]
-    if nulls:
-        counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nulls])
-        for c in nulls:
-            parts.append(_row(model, c, NOT_NULL, counted.select(F.col(c).alias("failures"))))
-    for c, k in mine:
-        if k == UNIQUE:
-            parts.append(_row(model, c, UNIQUE, check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))))
-        elif k == RELATIONSHIPS:
-            if dimension is None:
-                raise ValueError("relationship checks need the dimension")
-            failing = check_relationship(df.select(c), c, dimension, TEAM_KEY)
-            parts.append(_row(model, c, RELATIONSHIPS, failing.agg(F.count(F.lit(1)).alias("failures"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    related = [c for c, k in mine if k == RELATIONSHIPS]
+    if len(unique) > 1 or any(c != TEAM_KEY for c in related):
+        raise ValueError(f"unsupported checks for {model}")
+    x = df.select(*dict.fromkeys(unique + nulls + related))
+    flags = {f"null_{c}": F.col(c).isNull() for c in nulls}
+    if related:
+        if dimension is None:
+            raise ValueError("relationship checks need the dimension")
+        keys = dimension.select(TEAM_KEY).where(F.col(TEAM_KEY).isNotNull()).distinct() \
+            .withColumn("_in_dimension", F.lit(True))
+        x = x.join(keys, TEAM_KEY, "left")
+        flags[f"orphan_{TEAM_KEY}"] = F.col(TEAM_KEY).isNotNull() & F.col("_in_dimension").isNull()
+    counts = [F.count_if(cond).alias(name) for name, cond in flags.items()]
+    if unique:
+        u = unique[0]
+        per_id = x.groupBy(u).agg(F.count(F.lit(1)).alias("_n"), *counts)
+        totals = per_id.agg(
+            F.count_if(F.col(u).isNotNull() & (F.col("_n") > 1)).alias(f"dup_{u}"),
+            *[F.sum(name).alias(name) for name in flags],
+        )
+    else:
+        totals = x.agg(*counts)
+    names = {UNIQUE: "dup_", NOT_NULL: "null_", RELATIONSHIPS: "orphan_"}
+    pieces = ", ".join(f"'{c}', '{k}', CAST(`{names[k]}{c}` AS BIGINT)" for c, k in mine)
+    return totals.selectExpr(f"stack({len(mine)}, {pieces}) AS (column_name, check_name, failures)") \
+        .select(F.lit(model).alias("model"), "column_name", "check_name",
+                F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
 
 
 def quality_report_of(tables: Mapping[str, DataFrame], checks=CHECKS) -> DataFrame:

@@ -9,19 +9,17 @@ from pitwall.plans.models import MODEL_NAMES, Models, models
 
 
 def materialized_models(ms: Models) -> dict[str, DataFrame]:
-    """The nine models with the lap-level work checkpointed once.
+    """The nine models with the staged tables checkpointed once.
 
-    The report reads the lap facts and both lap reports several times; a
-    reliable checkpoint in the shared checkpoint folder computes each once and
-    cuts their lineage, so a lost executor recomputes from the checkpoint
-    rather than from the landed files.
+    Every check reads a model built from the staged laps or results; a
+    reliable checkpoint in the shared checkpoint folder computes each staged
+    table once (keeping its entry partitioning, so the report windows still
+    need no shuffle) and cuts the lineage, so a lost executor recomputes from
+    the checkpoint rather than from the landed files.
     """
-    fct_work = ms.fct_laps_work.checkpoint(eager=True)
     built = Models(ms.raw_laps, ms.raw_results)
-    built.__dict__["fct_laps_work"] = fct_work
-    built.__dict__["stg_laps_work"] = ms.stg_laps_work
-    built.__dict__["tyre_work"] = built.tyre_work.checkpoint(eager=True)
-    built.__dict__["pit_work"] = built.pit_work.checkpoint(eager=True)
+    built.__dict__["stg_laps_work"] = ms.stg_laps_work.checkpoint(eager=True)
+    built.__dict__["stg_results"] = ms.stg_results.checkpoint(eager=True)
     return {name: built.model(name) for name in MODEL_NAMES}
 
 
