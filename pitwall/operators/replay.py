@@ -27,10 +27,22 @@ from pitwall.operators.first_load import keep_first_landing
 
 
 def load_catalog(rows: DataFrame) -> DataFrame:
-    """Distinct landing times of each season with their order: (year, load_no, load_at)."""
-    times = rows.select("year", F.col("landed_at").alias("load_at")).distinct()
-    order = Window.partitionBy("year").orderBy("load_at")
-    return times.select("year", "load_at", (F.row_number().over(order) - 1).alias("load_no"))
+    """Distinct landing times of each season with their order: (year, load_no, load_at).
+
+    The order is ranked in two levels so no task holds a season's whole list:
+    times are counted per hour of landing, the hour counts (at most one row per
+    hour of a season) give each hour's offset, and times are numbered within
+    their hour.
+    """
+    times = rows.select("year", F.col("landed_at").alias("load_at")).distinct() \
+        .withColumn("hour", F.date_trunc("hour", F.col("load_at")))
+    per_hour = times.groupBy("year", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(
+        Window.partitionBy("year").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_hour.select("year", "hour", F.coalesce(before, F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("year", "hour").orderBy("load_at")) - 1
+    return times.join(offsets, ["year", "hour"]).select(
+        "year", "load_at", (F.col("offset") + within).alias("load_no"))
 
 
 def file_spans(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -267,7 +267,7 @@ def upsert_corrected_results(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([], RAW_RESULT_SCHEMA).write.mode("ignore").partitionBy("year").parquet(table_path_)
     stored = spark.read.schema(RAW_RESULT_SCHEMA).parquet(table_path_)
     merged = upsert_rows(stored, keyed, ["year", "event_id", "DriverNumber"], columns).checkpoint(eager=True)
-    (merged.repartition("year", "event_id").sortWithinPartitions("event_id")
+    (merged.hint("rebalance", "year", "event_id").sortWithinPartitions("year", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(table_path_))
     return spark.read.schema(RAW_RESULT_SCHEMA).parquet(table_path_).select(*columns)

@@ -41,9 +41,13 @@ def latest_files(rows: DataFrame) -> DataFrame:
 
 def land_races(rows: DataFrame, cal: DataFrame, root: str) -> None:
     """Write the latest file of every non-testing race under ``root``,
-    replacing only the races written."""
+    replacing only the races written.
+
+    Rows are rebalanced by race: each race usually lands in one task and one
+    file, while adaptive execution splits a race too large for one task.
+    """
     kept = rows.join(testing_races(cal), ["year", "event_id"], "left_anti")
-    (latest_files(kept).repartition("year", "event_id")
+    (latest_files(kept).hint("rebalance", "year", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "event_id").parquet(root))
 

@@ -88,7 +88,7 @@ class RawTable:
         # the write never reads the folder it replaces partitions of.
         staged = rows.select(*self.columns).withColumn("load_id", F.lit(load_id).cast("long"))
         staged = staged.checkpoint(eager=True)
-        clustered = staged.repartition("year", "event_id").sortWithinPartitions("event_id")
+        clustered = staged.hint("rebalance", "year", "event_id").sortWithinPartitions("year", "event_id")
         (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "load_id").parquet(self.path))
         written = {
