@@ -57,6 +57,49 @@ def team_compound_degradation_of(tyre: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+CLIFF_SECONDS = 0.2
+CLIFF_MIN_LAPS = 5
+
+
+def tyre_life_cliff_of(tyre: DataFrame, threshold: float = CLIFF_SECONDS,
+                       min_laps: int = CLIFF_MIN_LAPS) -> DataFrame:
+    """Per season and compound, the first tyre age at which the mean lap-to-lap
+    slowdown exceeds ``threshold`` seconds, counting only ages with at least
+    ``min_laps`` clean-lap pairs; compounds that never cross it are left out.
+    """
+    curve = degradation_curve_of(tyre).where(
+        (F.col("laps") >= min_laps) & (F.col("avg_slowdown_seconds") > threshold)
+        & F.col("tyre_life_in_laps").isNotNull())
+    first = curve.groupBy("year", "compound").agg(
+        F.min(F.struct("tyre_life_in_laps", "avg_slowdown_seconds", "laps")).alias("c"))
+    return first.select("year", "compound", F.col("c.tyre_life_in_laps").alias("cliff_tyre_age"),
+                        F.col("c.avg_slowdown_seconds").alias("avg_slowdown_seconds"),
+                        F.col("c.laps").alias("laps"))
+
+
+def teammate_pace_gap_of(fct_laps: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per race and team name, the gap in mean clean-lap time between the
+    team's fastest and slowest car, for teams with at least two timed cars."""
+    clean = with_dimension(
+        fct_laps.where(
+            (F.col("is_only_clear_track") == F.lit(True))
+            & F.col("pit_in_time_seconds").isNull() & F.col("pit_out_time_seconds").isNull()
+            & F.col("lap_time_seconds").isNotNull()
+        ),
+        dim, "team_name",
+    )
+    per_car = clean.groupBy("year", "event_id_within_year", "dim_team_name", "driver_number").agg(
+        F.avg("lap_time_seconds").alias("mean_lap"))
+    return (
+        per_car.groupBy("year", "event_id_within_year", F.col("dim_team_name").alias("team_name"))
+        .agg(F.count(F.lit(1)).alias("cars"),
+             F.min("mean_lap").alias("fastest_car_mean_seconds"),
+             F.max("mean_lap").alias("slowest_car_mean_seconds"))
+        .where(F.col("cars") >= 2)
+        .withColumn("gap_seconds", F.col("slowest_car_mean_seconds") - F.col("fastest_car_mean_seconds"))
+    )
+
+
 # Pit stops -------------------------------------------------------------------
 
 def valid_stops(pit: DataFrame) -> DataFrame:
@@ -437,6 +480,17 @@ def degradation_curve(spark, root):
     return degradation_curve_of(models(spark, root).rpt_tyre_degradation)
 
 
+def tyre_life_cliff(spark, root):
+    """First tyre age per season and compound where mean slowdown exceeds 0.2 s."""
+    return tyre_life_cliff_of(models(spark, root).rpt_tyre_degradation)
+
+
+def teammate_pace_gap(spark, root):
+    """Clean-lap pace gap between team-mates in each race."""
+    ms = models(spark, root)
+    return teammate_pace_gap_of(ms.fct_laps, ms.dim_season_drivers_teams)
+
+
 def team_compound_degradation(spark, root):
     """Mean lap-to-lap slowdown per season, team and compound."""
     ms = models(spark, root)
