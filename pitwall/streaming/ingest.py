@@ -35,9 +35,12 @@ def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], load_id: i
     keyed = keep_first_landing(batch.where(F.col(id_col).isNotNull()), key)
     keyless = batch.where(F.col(id_col).isNull())
     arrivals = keyed.unionByName(keyless).withColumn("loaded_at", F.col("landed_at"))
-    fresh = new_rows(arrivals, table.read(), id_col)
     covered = {r["year"]: r["until"] for r in
                batch.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
+    # Only the seasons in the batch can hold its ids, so the stored side is
+    # pruned to those season partitions before the anti join.
+    stored = table.read().where(F.col("year").isin(list(covered)))
+    fresh = new_rows(arrivals, stored, id_col)
     table.write_load(fresh, load_id, covered)
 
 
