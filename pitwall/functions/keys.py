@@ -71,3 +71,25 @@ def fingerprint64(text: Column) -> Column:
     if _id_hash() == "xxhash64":
         return F.when(text.isNotNull(), F.xxhash64(text))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+
+
+def lap_key_present() -> Column:
+    """True when a landed lap row has a key: year, race and lap number set."""
+    return F.col("year").isNotNull() & F.col("event_id").isNotNull() & F.col("LapNumber").isNotNull()
+
+
+def result_key_present() -> Column:
+    """True when a landed result row has a key: year, race and car number set."""
+    return F.col("year").isNotNull() & F.col("event_id").isNotNull() & F.col("DriverNumber").isNotNull()
+
+
+def with_lap_id(conformed):
+    """Add ``lap_id``, the fingerprint of the lap key text (NULL without a key)."""
+    text = lap_key_text(F.col("year"), F.col("event_id"), F.col("DriverNumber"), F.col("LapNumber"))
+    return conformed.withColumn("lap_id", fingerprint64(text))
+
+
+def with_result_id(conformed):
+    """Add ``result_id``, the fingerprint of the result key text."""
+    text = result_key_text(F.col("year"), F.col("event_id"), F.col("DriverNumber"))
+    return conformed.withColumn("result_id", fingerprint64(text))

@@ -20,13 +20,20 @@ season's landing-time catalog (one row per landing time, not per lap).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.first_load import keep_first_landing
 
 
-def load_catalog(rows: DataFrame) -> DataFrame:
+def landed_files(rows: DataFrame, has_key: Column) -> DataFrame:
+    """One row per landed file (race, landing time) with its count of keyless rows."""
+    return rows.groupBy("year", "event_id", "landed_at").agg(F.count_if(~has_key).alias("keyless"))
+
+
+def load_catalog(files: DataFrame) -> DataFrame:
     """Distinct landing times of each season with their order: (year, load_no, load_at).
 
     The order is ranked in two levels so no task holds a season's whole list:
@@ -34,7 +41,7 @@ def load_catalog(rows: DataFrame) -> DataFrame:
     hour of a season) give each hour's offset, and times are numbered within
     their hour.
     """
-    times = rows.select("year", F.col("landed_at").alias("load_at")).distinct() \
+    times = files.select("year", F.col("landed_at").alias("load_at")).distinct() \
         .withColumn("hour", F.date_trunc("hour", F.col("load_at")))
     per_hour = times.groupBy("year", "hour").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(
@@ -45,17 +52,16 @@ def load_catalog(rows: DataFrame) -> DataFrame:
         "year", "load_at", (F.col("offset") + within).alias("load_no"))
 
 
-def file_spans(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each landed file (race, landing time), the load numbers that read it:
-    from its own landing up to the race's next landing."""
-    files = rows.select("year", "event_id", "landed_at").distinct()
+def file_spans(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each landed file holding keyless rows, the load numbers that read
+    it: from its own landing up to the race's next landing."""
     nxt = F.lead("landed_at").over(Window.partitionBy("year", "event_id").orderBy("landed_at"))
-    files = files.withColumn("next_at", nxt)
+    spans = files.withColumn("next_at", nxt).where(F.col("keyless") > 0)
     loads_per_year = catalog.groupBy("year").agg(F.count(F.lit(1)).alias("n_loads"))
     start = catalog.select("year", F.col("load_at").alias("landed_at"), F.col("load_no").alias("first_no"))
     stop = catalog.select("year", F.col("load_at").alias("next_at"), F.col("load_no").alias("next_no"))
     return (
-        files.join(start, ["year", "landed_at"])
+        spans.join(start, ["year", "landed_at"])
         .join(stop, ["year", "next_at"], "left")
         .join(loads_per_year, "year")
         .select("year", "event_id", "landed_at", "first_no",
@@ -63,20 +69,25 @@ def file_spans(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def loads_in_turn(rows: DataFrame, id_col: str, key: list, columns: list[str]) -> DataFrame:
+def loads_in_turn(rows: DataFrame, has_key: Column, key: list, add_id: Callable[[DataFrame], DataFrame],
+                  columns: list[str]) -> DataFrame:
     """Rows that loading each landing time in turn inserts into an empty table.
 
-    ``rows`` are conformed landed rows with ``id_col`` (NULL for rows without a
-    key), ``year``, ``event_id`` and ``landed_at``; ``key`` are the columns whose
-    equality defines equal ids. Returns ``columns`` with ``loaded_at`` set to
-    the time of the load that inserted the row.
+    ``rows`` are conformed landed rows with ``year``, ``event_id`` and
+    ``landed_at``; ``has_key`` tells rows with a key from keyless ones, ``key``
+    are the columns whose equality defines equal ids, and ``add_id`` adds the
+    id column (NULL for keyless rows). Returns ``columns`` with ``loaded_at``
+    set to the time of the load that inserted the row. Ids are added after the
+    first-load window; everything but that window runs over the file
+    catalogue, one row per landed file.
     """
-    keyed = rows.where(F.col(id_col).isNotNull())
-    first = keep_first_landing(keyed, key).withColumn("loaded_at", F.col("landed_at"))
+    keyed = rows.where(has_key)
+    first = add_id(keep_first_landing(keyed, key)).withColumn("loaded_at", F.col("landed_at"))
 
-    keyless = rows.where(F.col(id_col).isNull())
-    catalog = load_catalog(rows)
-    spans = file_spans(rows, catalog)
+    files = landed_files(rows, has_key)
+    catalog = load_catalog(files)
+    spans = file_spans(files, catalog)
+    keyless = add_id(rows.where(~has_key))
     expanded = (
         keyless.join(spans, ["year", "event_id", "landed_at"])
         .withColumn("load_no", F.explode(F.sequence("first_no", "last_no")))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.replay import loads_in_turn
-from pitwall.plans.staging import ENTRY_CAR, entry_car, with_lap_id, with_result_id
+from pitwall.functions.keys import with_result_id
+from pitwall.plans.staging import ENTRY_CAR, entry_car
 from pitwall.schemas import RAW_RESULT_FIELDS, RAW_RESULT_SCHEMA
 from pitwall.sources.landing import (
     LAP_TABLE,
@@ -38,11 +39,13 @@ RESULT_KEY = ["year", "event_id", "DriverNumber"]
 
 
 def keyed_laps(conformed: DataFrame) -> DataFrame:
-    return with_lap_id(conformed).withColumn(ENTRY_CAR, entry_car())
+    """Conformed laps with the car number as it appears in the key; ids are
+    added later, on the rows a load keeps."""
+    return conformed.withColumn(ENTRY_CAR, entry_car())
 
 
 def keyed_results(conformed: DataFrame) -> DataFrame:
-    return with_result_id(conformed)
+    return conformed
 
 
 def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list[int] | None = None) -> int:
@@ -63,7 +66,7 @@ def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list
     if not pending:
         return 0
     rows = rows.where(F.col("year").isin(list(pending)))
-    replay = loads_in_turn(rows, table.id_col, key, table.columns)
+    replay = loads_in_turn(rows, table.has_key(), key, table.add_id, table.columns)
     seen = {y: covered[y] for y in pending if covered.get(y) is not None}
     if seen:
         later = F.lit(True)
@@ -174,7 +177,7 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     except Interrupted:
         pass
 
-    results = keyed_results(landed_results(spark, root)).withColumn("loaded_at", F.col("landed_at"))
+    results = with_result_id(landed_results(spark, root)).withColumn("loaded_at", F.col("landed_at"))
     table = warehouse.results
     last = results.agg(F.max("year")).first()[0]
     season = results.where(F.col("year") == last)

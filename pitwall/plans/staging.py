@@ -16,7 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.keys import fingerprint64, lap_key_text, result_key_text
+from pitwall.functions.keys import (
+    lap_key_present,
+    result_key_present,
+    with_lap_id,
+    with_result_id,
+)
 from pitwall.functions.values import TRACK_STATUS_CODES, status_has
 from pitwall.operators.first_load import keep_first_landing
 from pitwall.schemas import (
@@ -34,33 +39,24 @@ def entry_car(driver_number: str = "DriverNumber"):
     return F.coalesce(F.col(driver_number), F.lit(""))
 
 
-def with_lap_id(conformed: DataFrame) -> DataFrame:
-    """Add ``lap_id``, the fingerprint of the lap key text (NULL without a lap number)."""
-    text = lap_key_text(F.col("year"), F.col("event_id"), F.col("DriverNumber"), F.col("LapNumber"))
-    return conformed.withColumn("lap_id", fingerprint64(text))
-
-
-def with_result_id(conformed: DataFrame) -> DataFrame:
-    text = result_key_text(F.col("year"), F.col("event_id"), F.col("DriverNumber"))
-    return conformed.withColumn("result_id", fingerprint64(text))
-
-
 def stored_laps(conformed: DataFrame) -> DataFrame:
     """Rows with an id that the raw lap table holds after all landings are loaded.
 
     For each lap key only the rows of its earliest landing are kept, repeats
-    inside that landing included; ``loaded_at`` is that landing time.
+    inside that landing included; ``loaded_at`` is that landing time. Ids are
+    computed after the first-load window, on the surviving rows, so the
+    hashing runs spread over the entry partitions.
     """
-    keyed = with_lap_id(conformed).where(F.col("lap_id").isNotNull())
+    keyed = conformed.where(lap_key_present())
     keyed = keyed.withColumn(ENTRY_CAR, entry_car()).repartition("year", "event_id", ENTRY_CAR)
-    kept = keep_first_landing(keyed, ["year", "event_id", ENTRY_CAR, "LapNumber"])
+    kept = with_lap_id(keep_first_landing(keyed, ["year", "event_id", ENTRY_CAR, "LapNumber"]))
     return kept.withColumnRenamed("landed_at", "loaded_at").select(*RAW_LAP_COLUMNS, ENTRY_CAR)
 
 
 def stored_results(conformed: DataFrame) -> DataFrame:
     """Rows with an id that the raw result table holds after all landings are loaded."""
-    keyed = with_result_id(conformed).where(F.col("result_id").isNotNull())
-    kept = keep_first_landing(keyed, ["year", "event_id", "DriverNumber"])
+    keyed = conformed.where(result_key_present())
+    kept = with_result_id(keep_first_landing(keyed, ["year", "event_id", "DriverNumber"]))
     return kept.withColumnRenamed("landed_at", "loaded_at").select(*RAW_RESULT_COLUMNS)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from pitwall.functions.keys import lap_key_present, result_key_present, with_lap_id, with_result_id
 from pitwall.schemas import RAW_LAP_FIELDS, RAW_RESULT_FIELDS, struct
 
 LEDGER = "_ledger"
@@ -34,11 +35,14 @@ LEDGER_SCHEMA = StructType([
 class RawTable:
     """One append-only raw table stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, fields, id_col: str, name: str):
+    def __init__(self, spark: SparkSession, path: str, fields, id_col: str, name: str,
+                 has_key, add_id):
         self.spark = spark
         self.path = path.rstrip("/")
         self.id_col = id_col
         self.name = name
+        self.has_key = has_key
+        self.add_id = add_id
         self.columns = [n for n, _ in fields]
         self.schema = struct(list(fields) + [("load_id", LongType())])
 
@@ -103,11 +107,12 @@ class RawTable:
 
 
 def lap_table(spark: SparkSession, path: str) -> RawTable:
-    return RawTable(spark, path, RAW_LAP_FIELDS, "lap_id", "laps_raw")
+    return RawTable(spark, path, RAW_LAP_FIELDS, "lap_id", "laps_raw", lap_key_present, with_lap_id)
 
 
 def result_table(spark: SparkSession, path: str) -> RawTable:
-    return RawTable(spark, path, RAW_RESULT_FIELDS, "result_id", "results_raw")
+    return RawTable(spark, path, RAW_RESULT_FIELDS, "result_id", "results_raw",
+                    result_key_present, with_result_id)
 
 
 def new_rows(source: DataFrame, target: DataFrame, id_col: str) -> DataFrame:

@@ -32,9 +32,9 @@ def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], load_id: i
     if table.is_committed(load_id):
         return
     id_col = table.id_col
-    keyed = keep_first_landing(batch.where(F.col(id_col).isNotNull()), key)
-    keyless = batch.where(F.col(id_col).isNull())
-    arrivals = keyed.unionByName(keyless).withColumn("loaded_at", F.col("landed_at"))
+    keyed = keep_first_landing(batch.where(table.has_key()), key)
+    keyless = batch.where(~table.has_key())
+    arrivals = table.add_id(keyed.unionByName(keyless)).withColumn("loaded_at", F.col("landed_at"))
     covered = {r["year"]: r["until"] for r in
                batch.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
     # Only the seasons in the batch can hold its ids, so the stored side is

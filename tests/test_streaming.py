@@ -33,5 +33,5 @@ def test_redelivered_batch_is_applied_once(spark, small_dir):
     assert table.read().count() == once
     # A later batch with the same rows adds only the keyless rows again.
     merge_arrivals(table, batch, LAP_KEY, 2)
-    keyless = batch.where("lap_id IS NULL").count()
+    keyless = batch.where("LapNumber IS NULL").count()
     assert table.read().count() == once + keyless
