@@ -88,10 +88,10 @@ class RawTable:
         ``covered`` maps each season the load is responsible for to the latest
         landing time it covers; each gets a ledger row, even with no new rows.
         """
-        # The new rows were found by reading this table; checkpoint them first so
-        # the write never reads the folder it replaces partitions of.
+        # The rows were found by reading this table's committed partitions; the
+        # write replaces only this load's own (season, load) partitions, which
+        # readers ignore until the ledger row below exists.
         staged = rows.select(*self.columns).withColumn("load_id", F.lit(load_id).cast("long"))
-        staged = staged.checkpoint(eager=True)
         clustered = staged.hint("rebalance", "year", "event_id").sortWithinPartitions("year", "event_id")
         (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "load_id").parquet(self.path))
