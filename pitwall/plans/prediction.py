@@ -66,7 +66,7 @@ def _classifier(features: list[str]) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5),
     ])
 
 
@@ -101,7 +101,9 @@ def _probability(pred: DataFrame) -> DataFrame:
 def points_finish_of(pace: DataFrame, train_years=TRAIN_YEARS, score_year=SCORE_YEAR) -> DataFrame:
     """Probability of scoring points for each entry of ``score_year``, learned
     on ``train_years``."""
-    examples = result_examples(pace)
+    # One row per result: small, and read by every fit below, so it is
+    # computed once and its lineage cut with a reliable checkpoint.
+    examples = result_examples(pace).checkpoint(eager=True)
     train = _labelled(examples.where(F.col("year").between(*train_years)))
     features = choose_features(train)
     model = _classifier(features).fit(train)
@@ -177,7 +179,20 @@ def lap_time_fit(stg: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, laps long")
 
 
+FIT_COLUMNS = [
+    "year", "event_id_within_year", "driver_number", "lap_number", "lap_time_seconds",
+    "tyre_life_in_laps", "compound", "track_status_concat", "pit_in_time_seconds",
+    "pit_out_time_seconds", "is_fastf1_generated",
+]
+
+
 def lap_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit lap time against tyre age by compound, lap number and track status,
-    free of each car's and track's level."""
-    return lap_time_fit(models(spark, root).stg_laps)
+    free of each car's and track's level.
+
+    The fit reads the staged laps several times (compound list, fit, count),
+    so the columns it uses are checkpointed once instead of repeating the
+    first-load shuffle for every pass.
+    """
+    stg = models(spark, root).stg_laps.select(*FIT_COLUMNS).checkpoint(eager=True)
+    return lap_time_fit(stg)
