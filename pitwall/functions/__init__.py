@@ -9,8 +9,11 @@ from pitwall.functions.keys import (
 from pitwall.functions.values import (
     TRACK_STATUS_CODES,
     digits_to_long,
+    duration_seconds,
     final_status,
+    iso_timestamp,
     nan_to_null,
+    nanoseconds_to_seconds,
     ntz_epoch_seconds,
     round_to_long,
     sanitize_event_name,
@@ -21,10 +24,13 @@ from pitwall.functions.values import (
 __all__ = [
     "TRACK_STATUS_CODES",
     "digits_to_long",
+    "duration_seconds",
     "final_status",
     "fingerprint64",
+    "iso_timestamp",
     "lap_key_text",
     "nan_to_null",
+    "nanoseconds_to_seconds",
     "ntz_epoch_seconds",
     "result_key_text",
     "round_to_long",

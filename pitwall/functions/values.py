@@ -69,3 +69,26 @@ def ntz_epoch_seconds(c: Column) -> Column:
 def utc_epoch_seconds(c: Column) -> Column:
     """Seconds since the epoch of a timestamp with zone."""
     return F.unix_micros(c).cast("double") / 1e6
+
+
+# ISO text of a wall-clock time with six fraction digits and a literal Z.
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def duration_seconds(c: Column) -> Column:
+    """A day-time interval as fractional seconds (through a decimal, which
+    keeps the microseconds an integer cast would drop)."""
+    return c.cast("decimal(18,6)").cast("double")
+
+
+def nanoseconds_to_seconds(c: Column) -> Column:
+    """A duration stored as whole nanoseconds, as fractional seconds."""
+    return c.cast("double") / F.lit(1e9)
+
+
+def iso_timestamp(c: Column, with_zone: bool, session_zone: str = "UTC") -> Column:
+    """ISO text of a timestamp. A timestamp without zone is written as its
+    wall-clock time; one with zone is written in UTC, whatever the session zone."""
+    if with_zone:
+        return F.date_format(F.to_utc_timestamp(c, session_zone), ISO_FORMAT)
+    return F.date_format(c, ISO_FORMAT)

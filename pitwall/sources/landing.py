@@ -12,9 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import (
+    DayTimeIntervalType,
+    DoubleType,
+    TimestampNTZType,
+    TimestampType,
+)
 
-from pitwall.functions.values import nan_to_null, round_to_long
+from pitwall.functions.values import (
+    duration_seconds,
+    iso_timestamp,
+    nan_to_null,
+    nanoseconds_to_seconds,
+    round_to_long,
+    sanitize_event_name,
+)
 from pitwall.schemas import (
     CONFORMED_LAP_FIELDS,
     CONFORMED_RESULT_FIELDS,
@@ -97,3 +109,42 @@ def read_landed_laps(spark: SparkSession, root: str) -> DataFrame:
 def read_landed_results(spark: SparkSession, root: str) -> DataFrame:
     """Landed results typed as the raw result table stores them."""
     return landed_results(spark, root)
+
+
+def normalize_temporal(df: DataFrame, nanosecond_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Durations become fractional seconds and datetimes ISO text, chosen by type.
+
+    Interval columns become seconds as doubles; timestamp columns become ISO
+    text with six fraction digits and a 'Z' (a timestamp with zone is written
+    in UTC). A duration that a writer stored as whole nanoseconds cannot be told
+    from a counter by its type, so such columns are named in
+    ``nanosecond_columns``. Other columns pass unchanged, in order, in one
+    projection.
+    """
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, DayTimeIntervalType):
+            c = duration_seconds(c)
+        elif field.name in nanosecond_columns:
+            c = nanoseconds_to_seconds(c)
+        elif isinstance(field.dataType, TimestampNTZType):
+            c = iso_timestamp(c, with_zone=False)
+        elif isinstance(field.dataType, TimestampType):
+            c = iso_timestamp(c, with_zone=True, session_zone=zone)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def attach_event_name(results: DataFrame, cal: DataFrame) -> DataFrame:
+    """Add the sanitized calendar event name to result rows of (year, event_id).
+
+    Testing events are not races and are left out of the lookup; a result whose
+    race is missing from the calendar gets a NULL name. The calendar has one row
+    per event, so Spark broadcasts it while it is small and shuffles beyond.
+    """
+    names = cal.where(~F.col("EventFormat").eqNullSafe(F.lit("testing"))).select(
+        "year", F.col("RoundNumber").alias("event_id"),
+        sanitize_event_name(F.col("EventName")).alias("event_name"))
+    return results.drop("event_name").join(names, ["year", "event_id"], "left")
