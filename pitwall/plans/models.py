@@ -30,6 +30,14 @@ class Models:
         results = staging.stored_results(landed_results(spark, root))
         return cls(laps, results)
 
+    @classmethod
+    def from_staged(cls, stg_laps_work: DataFrame, stg_results: DataFrame) -> "Models":
+        """Models built on already staged (for example checkpointed) tables."""
+        built = cls(None, None)
+        built.__dict__["stg_laps_work"] = stg_laps_work
+        built.__dict__["stg_results"] = stg_results
+        return built
+
     # Frames ending in _work keep the entry partitioning column for reuse by
     # later steps; the public attributes have exactly the model's columns.
 

@@ -17,9 +17,7 @@ def materialized_models(ms: Models) -> dict[str, DataFrame]:
     need no shuffle) and cuts the lineage, so a lost executor recomputes from
     the checkpoint rather than from the landed files.
     """
-    built = Models(ms.raw_laps, ms.raw_results)
-    built.__dict__["stg_laps_work"] = ms.stg_laps_work.checkpoint(eager=True)
-    built.__dict__["stg_results"] = ms.stg_results.checkpoint(eager=True)
+    built = Models.from_staged(ms.stg_laps_work.checkpoint(eager=True), ms.stg_results.checkpoint(eager=True))
     return {name: built.model(name) for name in MODEL_NAMES}
 
 

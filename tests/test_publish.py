@@ -82,3 +82,33 @@ def season_models():
 
 def test_quality_report_is_whole(spark, small_dir):
     assert quality_report(spark, small_dir).count() == 25
+
+
+def test_rebuild_leaves_other_seasons_untouched(spark, small_dir):
+    ms = loads_models(spark, small_dir)
+    store = publish.ModelStore(spark, fresh_dir(spark, "rebuild-test"))
+    publish.publish_all(ms, store)
+    year = loads.latest_season(spark, small_dir)
+    before = {n: sorted(f for f in store.read(n).inputFiles() if f"year={year}" not in f)
+              for n in publish.SEASON_MODELS}
+    counts = {n: store.read(n).where(F.col("year") != year).count() for n in publish.SEASON_MODELS}
+    publish.rebuild_season(ms, store, year)
+    for n in publish.SEASON_MODELS:
+        after = sorted(f for f in store.read(n).inputFiles() if f"year={year}" not in f)
+        assert after == before[n]
+        assert store.read(n).where(F.col("year") != year).count() == counts[n]
+
+
+def loads_models(spark, root):
+    from pitwall.plans.models import models
+    return models(spark, root)
+
+
+def test_second_refresh_run_is_refused(spark, small_dir):
+    folder = fresh_dir(spark, "lock-test")
+    with publish.single_run(spark, folder):
+        with pytest.raises(Exception):
+            with publish.single_run(spark, folder):
+                pass
+    with publish.single_run(spark, folder):
+        pass

@@ -35,3 +35,15 @@ def test_redelivered_batch_is_applied_once(spark, small_dir):
     merge_arrivals(table, batch, LAP_KEY, 2)
     keyless = batch.where("LapNumber IS NULL").count()
     assert table.read().count() == once + keyless
+
+
+def test_restarted_stream_repeats_nothing(spark, small_dir):
+    from pitwall.plans.loads import LAP_KEY
+    from pitwall.schemas import LANDED_LAP_SCHEMA
+    target = fresh_dir(spark, "stream-restart")
+    table = lap_table(spark, f"{target}/laps_raw").ensure()
+    args = (spark, small_dir, LANDED_LAP_SCHEMA, ingest._lap_rows, table, LAP_KEY, f"{target}/_checkpoint")
+    ingest.ingest_stream(*args, files="lap_timing.parquet")
+    first = table.read().count()
+    ingest.ingest_stream(*args, files="lap_timing.parquet")
+    assert table.read().count() == first > 0
