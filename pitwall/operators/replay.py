@@ -33,23 +33,36 @@ def landed_files(rows: DataFrame, has_key: Column) -> DataFrame:
     return rows.groupBy("year", "event_id", "landed_at").agg(F.count_if(~has_key).alias("keyless"))
 
 
+def _offsets(counts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Running total of ``n`` before each row, within ``group`` ordered by ``order``."""
+    before = F.sum("n").over(Window.partitionBy(*group).orderBy(order)
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.withColumn("offset", F.coalesce(before, F.lit(0)))
+
+
 def load_catalog(files: DataFrame) -> DataFrame:
     """Distinct landing times of each season with their order: (year, load_no, load_at).
 
-    The order is ranked in two levels so no task holds a season's whole list:
-    times are counted per hour of landing, the hour counts (at most one row per
-    hour of a season) give each hour's offset, and times are numbered within
-    their hour.
+    The rank is built in three levels so that no window holds more than a
+    bounded list, however many files a season or a bulk backfill lands: the
+    hours of a season (at most 8,784), the seconds of an hour (at most 3,600),
+    and the landing times within one second. Counts per hour and per second
+    give each bucket's offset; times are numbered within their second.
     """
-    times = files.select("year", F.col("landed_at").alias("load_at")).distinct() \
-        .withColumn("hour", F.date_trunc("hour", F.col("load_at")))
-    per_hour = times.groupBy("year", "hour").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(
-        Window.partitionBy("year").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_hour.select("year", "hour", F.coalesce(before, F.lit(0)).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("year", "hour").orderBy("load_at")) - 1
-    return times.join(offsets, ["year", "hour"]).select(
-        "year", "load_at", (F.col("offset") + within).alias("load_no"))
+    times = files.select("year", F.col("landed_at").alias("load_at")).distinct().withColumns({
+        "hour": F.date_trunc("hour", F.col("load_at")),
+        "second": F.date_trunc("second", F.col("load_at")),
+    })
+    per_second = times.groupBy("year", "hour", "second").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_second.groupBy("year", "hour").agg(F.sum("n").alias("n"))
+    hour_offset = _offsets(per_hour, ["year"], "hour").select("year", "hour", F.col("offset").alias("h_off"))
+    second_offset = _offsets(per_second, ["year", "hour"], "second").select(
+        "year", "hour", "second", F.col("offset").alias("s_off"))
+    within = F.row_number().over(Window.partitionBy("year", "second").orderBy("load_at")) - 1
+    return (
+        times.join(second_offset, ["year", "hour", "second"]).join(hour_offset, ["year", "hour"])
+        .select("year", "load_at", (F.col("h_off") + F.col("s_off") + within).alias("load_no"))
+    )
 
 
 def file_spans(files: DataFrame, catalog: DataFrame) -> DataFrame:

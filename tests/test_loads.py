@@ -67,3 +67,18 @@ def test_replay_equals_literal_loads(spark, data_root, kind):
     cols = got.columns
     exp_rows = [tuple(None if pd.isna(v) else v for v in r) for r in expected[cols].itertuples(index=False)]
     assert_same_rows(rows_of_spark(got), exp_rows)
+
+
+def test_catalog_ranks_match_a_plain_sort(spark):
+    import datetime as dt
+    from pitwall.operators.replay import load_catalog
+    # Made-up landing times: several in one second, across hours and seasons.
+    base = dt.datetime(2023, 3, 5, 13, 59, 59, tzinfo=dt.timezone.utc)
+    stamps = [base + dt.timedelta(microseconds=m) for m in (0, 5, 999_999)] + \
+             [base + dt.timedelta(seconds=s) for s in (1, 2, 3600, 7201)]
+    rows = [(y, 1, t) for y in (2022, 2023) for t in stamps] + [(2023, 2, stamps[0])]
+    files = spark.createDataFrame(rows, "year long, event_id long, landed_at timestamp")
+    got = sorted((r.year, r.load_no, r.load_at) for r in load_catalog(files).collect())
+    want = sorted((y, i, t) for y in (2022, 2023) for i, t in enumerate(sorted(set(stamps))))
+    assert [(y, n) for y, n, _ in got] == [(y, n) for y, n, _ in want]
+    assert [t.timestamp() for _, _, t in got] == [t.timestamp() for _, _, t in want]
