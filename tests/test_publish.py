@@ -112,3 +112,8 @@ def test_second_refresh_run_is_refused(spark, small_dir):
                 pass
     with publish.single_run(spark, folder):
         pass
+
+
+def test_trial_without_landed_laps_is_empty(spark, small_dir):
+    # No season 1999 exists in the landing: no event, nothing landed, no rows.
+    assert loads.trial_first_race(spark, small_dir, year=1999).count() == 0
