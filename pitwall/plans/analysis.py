@@ -449,6 +449,34 @@ def lap_count_mismatches_of(stg_results: DataFrame, stg_laps: DataFrame) -> Data
     return out.where(F.col("completed_laps").isNull() | (F.col("completed_laps") != F.col("timed_laps")))
 
 
+def race_strategies_of(stints: DataFrame, stg_results: DataFrame) -> DataFrame:
+    """Tyre strategies per season: each entry's stints' main compounds in stint
+    order (``?`` for a stint without one), joined with '-', with the number of
+    entries that ran it, its stops and their mean finishing position.
+
+    An entry's list has one element per stint, so it stays small whatever the
+    data size; stints without a number are left out.
+    """
+    per_entry = (
+        stints.where(F.col("stint_nr").isNotNull())
+        .groupBy("year", "event_id_within_year", "driver_number")
+        .agg(F.array_sort(F.collect_list(F.struct("stint_nr", F.coalesce(F.col("compound"), F.lit("?"))
+                                                   .alias("c")))).alias("s"))
+        .select("year", "event_id_within_year", "driver_number",
+                F.array_join(F.transform("s", lambda x: x["c"]), "-").alias("strategy"),
+                (F.size("s") - 1).alias("stops"))
+    )
+    finish = stg_results.where(F.col("driver_number").isNotNull()).groupBy(
+        "year", "event_id_within_year", "driver_number").agg(
+        F.max("finishing_position").alias("finishing_position"))
+    joined = per_entry.join(finish, ["year", "event_id_within_year", "driver_number"], "left")
+    return joined.groupBy("year", "strategy").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.max("stops").alias("stops"),
+        F.avg("finishing_position").alias("avg_finishing_position"),
+    )
+
+
 # Approximate summaries -------------------------------------------------------------
 
 QUANTILE_ACCURACY = 10000
@@ -491,6 +519,12 @@ def teammate_pace_gap(spark, root):
     return teammate_pace_gap_of(ms.fct_laps, ms.dim_season_drivers_teams)
 
 
+def race_strategies(spark, root):
+    """Tyre strategies per season with their use and mean finishing position."""
+    ms = models(spark, root)
+    return race_strategies_of(stint_summary_of(ms.stg_laps_work), ms.stg_results)
+
+
 def team_compound_degradation(spark, root):
     """Mean lap-to-lap slowdown per season, team and compound."""
     ms = models(spark, root)
