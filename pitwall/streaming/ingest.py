@@ -58,7 +58,13 @@ def ingest_stream(spark: SparkSession, source: str, schema, prepare, table: RawT
     stream = prepare(reader.parquet(source))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_arrivals(table, batch, key, batch_id + 1)
+        # The merge reads the batch more than once; keep it for the duration.
+        # A lost block is recomputed from the source files of this batch.
+        batch.persist()
+        try:
+            merge_arrivals(table, batch, key, batch_id + 1)
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(each)
