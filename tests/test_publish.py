@@ -117,3 +117,17 @@ def test_second_refresh_run_is_refused(spark, small_dir):
 def test_trial_without_landed_laps_is_empty(spark, small_dir):
     # No season 1999 exists in the landing: no event, nothing landed, no rows.
     assert loads.trial_first_race(spark, small_dir, year=1999).count() == 0
+
+
+def test_upsert_updates_matched_and_inserts_new(spark):
+    import datetime as dt
+    # Made-up stored and landed result rows keyed by (year, event_id, DriverNumber).
+    t0 = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+    t1 = t0 + dt.timedelta(days=30)
+    schema = "year long, event_id long, DriverNumber string, Points double, loaded_at timestamp"
+    stored = spark.createDataFrame([(2023, 1, "44", 25.0, t0), (2023, 1, "18", 18.0, t0)], schema)
+    batch = spark.createDataFrame([(2023, 1, "18", 0.0, t1), (2023, 2, "18", 25.0, t1)], schema)
+    cols = ["year", "event_id", "DriverNumber", "Points", "loaded_at"]
+    got = {(r.event_id, r.DriverNumber): r.Points
+           for r in loads.upsert_rows(stored, batch, ["year", "event_id", "DriverNumber"], cols).collect()}
+    assert got == {(1, "44"): 25.0, (1, "18"): 0.0, (2, "18"): 25.0}
