@@ -1,0 +1,43 @@
+"""Connected components of a link table, without collecting it anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the node's smallest neighbour."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    return (links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+            .where("a > b").distinct())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from every linked node.
+
+    ``links`` has two columns of one integer type, in either order and with
+    repeats; nulls and self-links are ignored. Returns ``node, component`` for
+    all nodes but the smallest of each component. Alternating star steps
+    roughly halve the depth each time, so a few passes over the links do; each
+    pass is checkpointed, and a hub only ever meets a minimum and a join.
+    """
+    x, y = (F.col(c) for c in links.columns)
+    links = (links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
+             .where(x.isNotNull() & y.isNotNull() & (x != y)).distinct())
+    before = None
+    while True:
+        links = links.checkpoint()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
+        links = _small_star(_large_star(links))
