@@ -21,6 +21,7 @@ from pitwall.llm.components import connected_components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 4096
+_DRAWS = 3  # orders in which tables pick their leaders
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -88,18 +89,18 @@ def _table_rows(signed: DataFrame, halves: int) -> DataFrame:
     right = F.filter("shared", lambda x: x["slot"] >= halves)
     return (kept.select("id", "n", F.explode(left).alias("left"), right.alias("right"))
             .select("id", "n", "left", F.explode("right").alias("right"))
-            .select("id", "n", F.col("left.slot").alias("turn"), F.xxhash64("left", "right").alias("key")))
+            .select("id", "n", (F.col("left.slot") % _DRAWS).alias("turn"), F.xxhash64("left", "right").alias("key")))
 
 
 def _candidates(tables: DataFrame, percent: int, draw: int) -> DataFrame:
     """Pairs of a table's members with its leader, where they are in different groups.
 
     Comparing with leaders keeps a table of thousands of near copies linear.
-    As each row of tables draws its own leaders, documents that are alike but
-    both unlike one leader meet under another; every other row takes the
-    member that was closest to those it has been compared with.
+    As tables draw their leaders in several orders, documents that are alike
+    but both unlike one leader meet under another; one order takes the member
+    that was closest to those it has been compared with.
     """
-    order = F.struct(F.when(F.col("turn") % 2 == 0, -F.col("closeness")).otherwise(0.0),
+    order = F.struct(F.when(F.col("turn") == 0, -F.col("closeness")).otherwise(0.0),
                      F.xxhash64("id", "turn", F.lit(draw)), "id", "n", "component")
     leaders = (tables.groupBy("key").agg(F.min(order).alias("leader"), F.count("*").alias("members"))
                .where("members > 1").select("key", F.col("leader.id").alias("other"), F.col("leader.n").alias("m"),
