@@ -16,20 +16,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WHITE = " \t\n\v\f\r"
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_WHITE = b" \t\n\v\f\r"
 _SEGMENT = 1 << 16  # bits of a filter that travel as one row
 
 
-def line_key(line: str) -> str:
-    """The line without white space at its ends and with A-Z in lower case."""
-    return line.strip(_WHITE).translate(_LOWER)
-
-
 def _digests(text: str | None, min_chars: int) -> list[bytes | None]:
-    """A digest for each line's key, None for keys too short to count."""
-    keys = map(line_key, (text or "").split("\n"))
-    return [xxhash.xxh3_128_digest(k.encode("utf-8", "replace")) if len(k) >= min_chars else None for k in keys]
+    """A digest of each line's key, None for keys of fewer code points than ``min_chars``.
+
+    The key is the line without white space at its ends and with A-Z in lower
+    case; on UTF-8 bytes both concern ASCII alone.
+    """
+    keys = [line.strip(_WHITE) for line in (text or "").encode("utf-8", "replace").lower().split(b"\n")]
+    return [xxhash.xxh3_128_digest(k) if len(k) >= min_chars and (k.isascii() or len(k.decode()) >= min_chars) else None
+            for k in keys]
 
 
 def _positions(digests: list[bytes], bits: int) -> np.ndarray:
@@ -118,7 +117,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     twice = np.zeros((filter_bits // _SEGMENT, _SEGMENT // 8), np.uint8)
     for segment, packed in _merge_parts(_filter_parts(docs, filter_bits, min_chars)).toLocalIterator():
         twice[segment] = np.frombuffer(packed, np.uint8)
-    suspects = _suspects(docs, twice.ravel(), min_chars)
+    suspects = _suspects(docs, twice.ravel(), min_chars).checkpoint()
     counts = (suspects.groupBy("line").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
               .where(F.col("docs") >= min_docs).select("line", "first"))
     found = suspects.join(counts, "line")
