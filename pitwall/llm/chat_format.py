@@ -89,6 +89,13 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _small(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
+    """The batches in parts: what is known of a token takes far more room than its text."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.iloc[k:k + rows].reset_index(drop=True)
+
+
 def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, conv_col: str = "conv_id",
                          turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
                          learn_from: str = "assistant") -> DataFrame:
@@ -107,7 +114,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, co
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(definition)
-        for batch in batches:
+        for batch in _small(batches):
             rendered = [render([(t["role"], t["text"]) for t in rows], learn_from) for rows in batch["turns"]]
             encoded = tokenizer.encode_batch([r.text for r in rendered], add_special_tokens=False)
             offsets = [np.array(e.offsets, np.int64).reshape(-1, 2) for e in encoded]
@@ -115,8 +122,8 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, co
                 "conv_id": batch["conv_id"],
                 "text": [r.text for r in rendered],
                 "tokens": [e.ids for e in encoded],
-                "starts": [o[:, 0] for o in offsets],
-                "ends": [o[:, 1] for o in offsets],
+                "starts": [o[:, 0].astype(np.int32) for o in offsets],
+                "ends": [o[:, 1].astype(np.int32) for o in offsets],
                 "mask": [token_mask(o, r.spans) for o, r in zip(offsets, rendered, strict=True)],
             })
 
@@ -134,7 +141,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     the text under the loss mask, both with escapes undone.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             yield pd.DataFrame({
                 "conv_id": batch["conv_id"],
                 "turns": [[{"role": role, "text": text} for role, text in parse(t)] for t in batch["text"]],
