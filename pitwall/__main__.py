@@ -26,6 +26,7 @@ def parse(argv=None) -> argparse.Namespace:
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("landing", help="landing root holding lap_timing, race_results and race_calendar")
     p.add_argument("--year", type=int, help="season, for jobs that take one")
+    p.add_argument("--warehouse", help="folder that refresh_season keeps its tables in from run to run")
     p.add_argument("--out", help="write the result here as Parquet")
     p.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     return p.parse_args(argv)
@@ -35,10 +36,12 @@ def main(argv=None) -> None:
     args = parse(argv)
     spark = SparkSession.builder.appName(f"pitwall-{args.job}").getOrCreate()
     job = JOBS[args.job]
-    if args.job in SEASON_JOBS and args.year is not None:
-        df = job(spark, args.landing, year=args.year)
-    else:
-        df = job(spark, args.landing)
+    options = {"year": args.year} if args.job in SEASON_JOBS and args.year is not None else {}
+    if args.warehouse:
+        if args.job != "refresh_season":
+            raise SystemExit("only refresh_season takes --warehouse")
+        options["warehouse"] = args.warehouse
+    df = job(spark, args.landing, **options)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -47,30 +47,14 @@ def team_key_text(year: Column, driver_number: Column, team_id: Column) -> Colum
     )
 
 
-# Session setting that selects the id function: "md5" (default) or "xxhash64".
-ID_HASH_SETTING = "pitwall.ids.hash"
-
-
-def _id_hash() -> str:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get(ID_HASH_SETTING, "md5") if spark is not None else "md5"
-
-
 def fingerprint64(text: Column) -> Column:
     """Deterministic 64-bit id of a text; NULL text gives a NULL id.
 
-    By default the id is the first 15 hex digits of the text's MD5 (60 bits),
-    which any SQL engine with ``md5`` reproduces, so ids stay stable across
-    engines and runs. Setting ``pitwall.ids.hash`` to ``xxhash64`` uses
-    Spark's native 64-bit hash instead, which costs a fraction of the CPU per
-    row but is specific to Spark; choose it before the first load, as ids of
-    stored rows must not change.
+    The id is the first 16 hex digits of the text's MD5, read as a signed
+    number, which any SQL engine with ``md5`` reproduces, so ids stay the same
+    across engines, sessions and runs.
     """
-    if _id_hash() == "xxhash64":
-        return F.when(text.isNotNull(), F.xxhash64(text))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("long")
 
 
 def lap_key_present() -> Column:

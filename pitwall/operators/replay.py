@@ -82,22 +82,28 @@ def file_spans(files: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def loads_in_turn(rows: DataFrame, has_key: Column, key: list, add_id: Callable[[DataFrame], DataFrame],
-                  columns: list[str]) -> DataFrame:
+def loads_in_turn(rows: DataFrame, files: DataFrame, has_key: Column, key: list, add_id: Callable[[DataFrame], DataFrame],
+                  columns: list[str], loaded: DataFrame | None = None) -> DataFrame:
     """Rows that loading each landing time in turn inserts into an empty table.
 
     ``rows`` are conformed landed rows with ``year``, ``event_id`` and
-    ``landed_at``; ``has_key`` tells rows with a key from keyless ones, ``key``
+    ``landed_at``, ``files`` their stored ``landed_files``; ``has_key`` tells rows with a key from keyless ones, ``key``
     are the columns whose equality defines equal ids, and ``add_id`` adds the
     id column (NULL for keyless rows). Returns ``columns`` with ``loaded_at``
     set to the time of the load that inserted the row. Ids are added after the
     first-load window; everything but that window runs over the file
     catalogue, one row per landed file.
+
+    ``loaded`` lists the files (year, event_id, landed_at) that earlier loads
+    have read. A copy of a keyless row is left out if both its file and the
+    time of its load are among them; rows with a key are always returned, as
+    their ids tell which are new, however late a file becomes visible.
     """
     keyed = rows.where(has_key)
     first = add_id(keep_first_landing(keyed, key)).withColumn("loaded_at", F.col("landed_at"))
 
-    files = landed_files(rows, has_key)
+    if files.where("keyless > 0").isEmpty():
+        return first.select(*columns)
     catalog = load_catalog(files)
     spans = file_spans(files, catalog)
     keyless = add_id(rows.where(~has_key))
@@ -107,4 +113,9 @@ def loads_in_turn(rows: DataFrame, has_key: Column, key: list, add_id: Callable[
         .join(catalog, ["year", "load_no"])
         .withColumn("loaded_at", F.col("load_at"))
     )
+    if loaded is not None:
+        times = loaded.select("year", F.col("landed_at").alias("load_at")).distinct().withColumn("old_time", F.lit(True))
+        read = loaded.select("year", "event_id", "landed_at").distinct().withColumn("old_file", F.lit(True))
+        expanded = (expanded.join(times, ["year", "load_at"], "left").join(read, ["year", "event_id", "landed_at"], "left")
+                    .where("old_time IS NULL OR old_file IS NULL"))
     return first.select(*columns).unionByName(expanded.select(*columns))

@@ -274,10 +274,10 @@ def _nulls(*names: str) -> list[Column]:
 
 
 def season_points_standings_of(stg_results: DataFrame) -> DataFrame:
-    """Points, wins and rank per season and driver id; each result key once."""
-    per_key = stg_results.groupBy(
-        "year", "event_id_within_year", "driver_number", "driver_id"
-    ).agg(F.max("points").alias("points"), F.max("classified_position").alias("classified_position"))
+    """Points, wins and rank per season and driver id; each result key once, under its greatest driver id."""
+    per_key = stg_results.groupBy("year", "event_id_within_year", "driver_number").agg(
+        F.max("driver_id").alias("driver_id"), F.max("points").alias("points"),
+        F.max("classified_position").alias("classified_position"))
     standings = per_key.groupBy("year", "driver_id").agg(
         F.count(F.lit(1)).alias("results"),
         F.count_if(F.col("classified_position") == F.lit("1")).alias("wins"),
@@ -458,7 +458,7 @@ def race_strategies_of(stints: DataFrame, stg_results: DataFrame) -> DataFrame:
     data size; stints without a number are left out.
     """
     per_entry = (
-        stints.where(F.col("stint_nr").isNotNull())
+        stints.where(F.col("stint_nr").isNotNull() & F.col("driver_number").isNotNull())
         .groupBy("year", "event_id_within_year", "driver_number")
         .agg(F.array_sort(F.collect_list(F.struct("stint_nr", F.coalesce(F.col("compound"), F.lit("?"))
                                                    .alias("c")))).alias("s"))

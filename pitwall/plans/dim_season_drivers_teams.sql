@@ -1,7 +1,7 @@
 -- uses: stg_results
 SELECT
     ('0x' || substr(md5(CAST(year AS VARCHAR) || '|' || coalesce(driver_number, '') || '|'
-        || coalesce(team_id, '')), 1, 15))::BIGINT AS season_driver_team_key,
+        || coalesce(team_id, '')), 1, 16))::UBIGINT::BIT::BIGINT AS season_driver_team_key,
     year, driver_number, team_id,
     max(team_name) AS team_name, max(team_color) AS team_color,
     max(broadcast_name) AS broadcast_name, max(driver_id) AS driver_id,

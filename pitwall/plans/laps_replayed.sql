@@ -3,7 +3,7 @@
 -- empty raw table: keyed rows once at their key's first landing, keyless rows
 -- once per load that reads their file.
 WITH ids AS (
-    SELECT *, ('0x' || substr(md5(key_text), 1, 15))::BIGINT AS lap_id
+    SELECT *, ('0x' || substr(md5(key_text), 1, 16))::UBIGINT::BIT::BIGINT AS lap_id
     FROM (SELECT *, CAST(year AS VARCHAR) || '|' || CAST(event_id AS VARCHAR) || '|' || coalesce(DriverNumber, '') || '|' || CAST(LapNumber AS VARCHAR) AS key_text FROM landed_laps)
 ),
 first AS (

@@ -4,8 +4,8 @@
 in ascending landing time against the stored table and inserts only rows whose
 id is new for their race (rows without an id every time). The replay is one
 distributed pass (see ``pitwall.operators.replay``); the write is one load of
-the raw table, committed in its ledger. A season whose landings are already
-covered by the ledger is skipped, so running the all-season load again after
+the raw table, committed in its ledger. A season whose landed files have all
+been read by earlier loads is skipped, so running the all-season load again after
 a stop, at any moment, finishes with exactly the rows of one uninterrupted run.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.replay import loads_in_turn
+from pitwall.operators.replay import landed_files, loads_in_turn
 from pitwall.functions.keys import with_result_id
 from pitwall.plans.staging import ENTRY_CAR, entry_car
 from pitwall.schemas import RAW_RESULT_FIELDS, RAW_RESULT_SCHEMA
@@ -52,29 +52,26 @@ def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list
     """Load the landed rows of ``years`` (all landed seasons by default) into
     ``table`` as one load; returns the rows inserted.
 
-    Seasons whose latest landing the ledger already covers are skipped; for a
-    season loaded before, only landings after the covered time are replayed.
+    Seasons without a file that earlier loads have not read are skipped. In the
+    others every row with a new id goes in, also from a file that landed before
+    others already loaded, and keyless rows once for each load that reads them.
     Seasons never share a key, so loading several together gives the same rows
     as loading them one after another, in any order.
     """
     rows = keyed if years is None else keyed.where(F.col("year").isin(list(years)))
-    until = {r["year"]: r["until"] for r in
-             rows.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
-    covered = {r["year"]: r["covered"] for r in
-               table.ledger().groupBy("year").agg(F.max("source_until").alias("covered")).collect()}
-    pending = {y: t for y, t in until.items() if covered.get(y) is None or t > covered[y]}
+    files = landed_files(rows, table.has_key()).checkpoint()
+    known = table.loaded_files()
+    fresh = files.join(known, ["year", "event_id", "landed_at"], "left_anti")
+    pending = {r["year"]: r["until"] for r in fresh.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
     if not pending:
         return 0
-    rows = rows.where(F.col("year").isin(list(pending)))
-    replay = loads_in_turn(rows, table.has_key(), key, table.add_id, table.columns)
-    seen = {y: covered[y] for y in pending if covered.get(y) is not None}
-    if seen:
-        later = F.lit(True)
-        for y, t in seen.items():
-            later = later & ((F.col("year") != F.lit(y)) | (F.col("loaded_at") > F.lit(t)))
-        replay = replay.where(later)
-    stored = table.read().where(F.col("year").isin(list(pending)))
-    return table.write_load(new_rows(replay, stored, table.id_col), table.next_load_id(), pending)
+    in_pending = F.col("year").isin(list(pending))
+    loaded = known.where(in_pending)
+    files = files.where(in_pending)
+    replay = loads_in_turn(rows.where(in_pending), files, table.has_key(), key, table.add_id, table.columns,
+                           None if loaded.isEmpty() else loaded)
+    fresh_rows = new_rows(replay, table.read().where(in_pending), table.id_col)
+    return table.write_load(fresh_rows, table.next_load_id(), pending, files)
 
 
 def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -> int:
@@ -122,8 +119,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return sizes(warehouse.laps).unionByName(sizes(warehouse.results))
 
 
-def latest_season(spark: SparkSession, landing_root: str) -> int:
-    return landed_laps(spark, landing_root).agg(F.max("year")).first()[0]
+def latest_season(spark: SparkSession, landing_root: str, landed=landed_laps) -> int:
+    """The latest season with landed laps, or with rows of another ``landed`` table."""
+    return landed(spark, landing_root).agg(F.max("year")).first()[0]
 
 
 # Jobs of (spark, landing root) ----------------------------------------------------------
@@ -138,8 +136,8 @@ def load_season_laps(spark: SparkSession, root: str, year: int | None = None) ->
 
 
 def load_season_results(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """Load one season's landed results into a new raw result table."""
-    year = latest_season(spark, root) if year is None else year
+    """Load one season's landed results (the latest by default) into a new raw result table."""
+    year = latest_season(spark, root, landed_results) if year is None else year
     table = result_table(spark, f"{fresh_dir(spark, 'results-raw')}/results_raw").ensure()
     merge_season(table, keyed_results(landed_results(spark, root)), RESULT_KEY, year)
     return table.read().where(F.col("year") == year)

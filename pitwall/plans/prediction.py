@@ -66,7 +66,7 @@ def _classifier(features: list[str]) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
     ])
 
 

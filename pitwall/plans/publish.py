@@ -10,9 +10,10 @@ lost executor only recomputes the step it was running.
 
 from __future__ import annotations
 
-import uuid
+import time
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,7 +23,7 @@ from pitwall.plans import marts, reports, staging
 from pitwall.plans.loads import LAP_KEY, RESULT_KEY, Warehouse, keyed_laps, keyed_results, latest_season, merge_season
 from pitwall.plans.models import Models, models
 from pitwall.sources.landing import landed_laps, landed_results
-from pitwall.sources.storage import fresh_dir, publish_view, replace_partitions, write_table
+from pitwall.sources.storage import fresh_dir, publish_view, write_table
 
 VIEWS = ["stg_laps", "stg_results", "int_track_status"]
 STORED = [
@@ -73,9 +74,10 @@ class ModelStore:
             write_table(df, self.path(name), ["year"], CLUSTER[name])
         return self.read(name)
 
-    def replace_season(self, name: str, df: DataFrame) -> None:
-        """Replace only the seasons that ``df`` holds rows for."""
-        replace_partitions(df, self.path(name), ["year"], CLUSTER[name])
+    def replace_season(self, name: str, df: DataFrame, year: int) -> None:
+        """Replace one season's rows, also by none."""
+        season = df.where(F.col("year") == year).drop("year")
+        write_table(season, f"{self.path(name)}/year={year}", cluster_by=CLUSTER[name])
 
 
 def build(name: str, built: dict[str, DataFrame]) -> DataFrame:
@@ -143,7 +145,7 @@ def rebuild_season(ms: Models, store: ModelStore, year: int) -> None:
     built["stg_results"] = ms.stg_results.where(F.col("year") == year)
     built["int_track_status"] = build("int_track_status", built)
     for name in SEASON_MODELS:
-        store.replace_season(name, build(name, built))
+        store.replace_season(name, build(name, built), year)
         built[name] = store.read(name).where(F.col("year") == year)
 
 
@@ -171,21 +173,35 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+class RunInProgress(RuntimeError):
+    """Another run holds the folder."""
+
+
 @contextmanager
-def single_run(spark: SparkSession, folder: str):
-    """Hold the folder's run lock for the duration: a second run fails fast.
+def single_run(spark: SparkSession, folder: str, expires_hours: float = 24):
+    """Hold the folder for one run: a second one at the same time is refused.
 
-    The lock is a marker written with ``errorifexists``; it is removed when the
-    run ends, as it was made by this run.
+    Runs are numbered: each creates the next file in ``_runs``, which the file
+    system lets only one of them do, and marks it done at its end. A run that
+    crashed holds the folder until its file is ``expires_hours`` old.
     """
-    lock = f"{folder.rstrip('/')}/_run_lock"
-    spark.createDataFrame([(uuid.uuid4().hex,)], "run string").write.mode("errorifexists").parquet(lock)
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_runs")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(runs)
+    found = {f.getPath().getName(): f.getModificationTime() for f in fs.listStatus(runs)}
+    last = max((int(name) for name in found if name.isdigit()), default=0)
+    if last and f"{last}.done" not in found and time.time() - found[str(last)] / 1000 < expires_hours * 3600:
+        raise RunInProgress(f"run {last} holds {folder}")
+    own = jvm.org.apache.hadoop.fs.Path(runs, str(last + 1))
+    try:
+        fs.create(own, False).close()
+    except Py4JJavaError as error:
+        raise RunInProgress(f"run {last + 1} holds {folder}") from error
     try:
         yield
     finally:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(lock)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        fs.create(own.suffix(".done"), False).close()
 
 
 def refresh_in(spark: SparkSession, root: str, folder: str, year: int) -> list:
@@ -223,9 +239,13 @@ def refresh_in(spark: SparkSession, root: str, folder: str, year: int) -> list:
     return [(m, c, k, failures[(m, c, k)]) for m, c, k in CHECKS]
 
 
-def refresh_season(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """Entry point: load one season (the latest by default) into empty raw
-    tables, rebuild the models, run the 25 key checks and report them."""
+def refresh_season(spark: SparkSession, root: str, year: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Load one season (the latest by default), rebuild the models, run the 25
+    key checks and report them.
+
+    ``warehouse`` names the folder of the raw tables and models, which keeps
+    the seasons of earlier runs; without it the run starts an empty one.
+    """
     year = latest_season(spark, root) if year is None else year
-    rows = refresh_in(spark, root, fresh_dir(spark, "refresh"), year)
+    rows = refresh_in(spark, root, warehouse or fresh_dir(spark, "refresh"), year)
     return spark.createDataFrame(rows, REPORT_SCHEMA)

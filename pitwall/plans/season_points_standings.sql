@@ -1,9 +1,9 @@
 -- uses: stg_results
 WITH per_key AS (
-    SELECT year, event_id_within_year, driver_number, driver_id, max(points) AS points,
+    SELECT year, event_id_within_year, driver_number, max(driver_id) AS driver_id, max(points) AS points,
         max(classified_position) AS classified_position
     FROM stg_results
-    GROUP BY year, event_id_within_year, driver_number, driver_id
+    GROUP BY year, event_id_within_year, driver_number
 ),
 s AS (
     SELECT year, driver_id, count(*) AS results,

@@ -2,7 +2,7 @@
 -- Rows with an id that the raw lap table holds once every landing has been
 -- loaded in turn: per lap key, the rows of its earliest landing.
 SELECT
-    ('0x' || substr(md5(lap_key), 1, 15))::BIGINT AS lap_id,
+    ('0x' || substr(md5(lap_key), 1, 16))::UBIGINT::BIT::BIGINT AS lap_id,
     year, event_id, "Time", Driver, DriverNumber, LapTime, LapNumber, Stint, PitOutTime,
     PitInTime, Sector1Time, Sector2Time, Sector3Time, Sector1SessionTime,
     Sector2SessionTime, Sector3SessionTime, SpeedI1, SpeedI2, SpeedFL, SpeedST,

@@ -2,7 +2,7 @@
 -- Rows with an id that the raw result table holds once every landing has
 -- been loaded in turn: per result key, the rows of its earliest landing.
 SELECT
-    ('0x' || substr(md5(result_key), 1, 15))::BIGINT AS result_id,
+    ('0x' || substr(md5(result_key), 1, 16))::UBIGINT::BIT::BIGINT AS result_id,
     year, event_id, event_name, DriverNumber, BroadcastName, Abbreviation, DriverId,
     TeamName, TeamColor, TeamId, FirstName, LastName, FullName, HeadshotUrl, CountryCode,
     Position, ClassifiedPosition, GridPosition, Q1, Q2, Q3, "Time", Status, Points, Laps,

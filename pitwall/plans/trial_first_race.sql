@@ -11,7 +11,7 @@ race AS (
 ),
 latest AS (SELECT * FROM race WHERE landed_at = (SELECT max(landed_at) FROM race))
 SELECT ('0x' || substr(md5(CAST(year AS VARCHAR) || '|' || CAST(event_id AS VARCHAR) || '|'
-        || coalesce(DriverNumber, '') || '|' || CAST(LapNumber AS VARCHAR)), 1, 15))::BIGINT AS lap_id,
+        || coalesce(DriverNumber, '') || '|' || CAST(LapNumber AS VARCHAR)), 1, 16))::UBIGINT::BIT::BIGINT AS lap_id,
     year, event_id, "Time", Driver, DriverNumber, LapTime, LapNumber, Stint, PitOutTime,
     PitInTime, Sector1Time, Sector2Time, Sector3Time, Sector1SessionTime, Sector2SessionTime,
     Sector3SessionTime, SpeedI1, SpeedI2, SpeedFL, SpeedST, IsPersonalBest, Compound, TyreLife,

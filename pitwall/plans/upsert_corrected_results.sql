@@ -3,7 +3,7 @@
 WITH keyed AS (
     SELECT *, landed_at AS loaded_at,
         ('0x' || substr(md5(CAST(year AS VARCHAR) || '|' || CAST(event_id AS VARCHAR) || '|'
-            || DriverNumber), 1, 15))::BIGINT AS result_id
+            || DriverNumber), 1, 16))::UBIGINT::BIT::BIGINT AS result_id
     FROM landed_results
     WHERE DriverNumber IS NOT NULL
 )

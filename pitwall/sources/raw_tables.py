@@ -7,7 +7,9 @@ committed, the load appends one row per season it touched to the table's
 ledger, so a load that stopped half way is invisible, whatever seasons its
 partial files landed in; running it again with the same load id
 replaces its partitions whole (dynamic partition overwrite), so a restarted
-load is applied exactly once. Loads happen per run, not per file, so the
+load is applied exactly once. A load also lists the landed files it read in
+``_files``, so a later one knows which are new, and a stream names its
+micro-batch in the ledger, apart from the load ids that all loads share. Loads happen per run, not per file, so the
 number of partitions grows with the number of runs, not with the data.
 
 Merges never update or delete: a load inserts the rows whose id is not yet
@@ -18,17 +20,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pitwall.functions.keys import lap_key_present, result_key_present, with_lap_id, with_result_id
 from pitwall.schemas import RAW_LAP_FIELDS, RAW_RESULT_FIELDS, struct
 
 LEDGER = "_ledger"
+FILES = "_files"
+FILES_SCHEMA = StructType([
+    StructField("year", LongType(), True),
+    StructField("event_id", LongType(), True),
+    StructField("landed_at", TimestampType(), True),
+    StructField("load_id", LongType(), False),
+])
 LEDGER_SCHEMA = StructType([
     StructField("load_id", LongType(), False),
     StructField("year", LongType(), True),
     StructField("source_until", TimestampType(), True),
     StructField("row_count", LongType(), True),
+    StructField("batch", StringType(), True),
 ])
 
 
@@ -50,11 +60,16 @@ class RawTable:
     def ledger_path(self) -> str:
         return f"{self.path}/{LEDGER}"
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.path}/{FILES}"
+
     def ensure(self) -> "RawTable":
         """Create the table and its ledger if missing; existing data stays."""
         empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("ignore").partitionBy("year", "load_id").parquet(self.path)
         self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").parquet(self.ledger_path)
+        self.spark.createDataFrame([], FILES_SCHEMA).write.mode("ignore").parquet(self.files_path)
         return self
 
     def ledger(self) -> DataFrame:
@@ -75,18 +90,23 @@ class RawTable:
         last = self.ledger().agg(F.max("load_id")).first()[0]
         return (last or 0) + 1
 
-    def covered_until(self, year: int):
-        """Latest landing time already loaded for ``year``, or None."""
-        return self.ledger().where(F.col("year") == year).agg(F.max("source_until")).first()[0]
+    def loaded_files(self) -> DataFrame:
+        """Landed files (year, event_id, landed_at) that committed loads have read."""
+        done = self.ledger().select("load_id").distinct()
+        return (self.spark.read.schema(FILES_SCHEMA).parquet(self.files_path)
+                .join(done, "load_id", "left_semi").select("year", "event_id", "landed_at").distinct())
 
-    def is_committed(self, load_id: int) -> bool:
-        return self.ledger().where(F.col("load_id") == load_id).limit(1).count() > 0
+    def has_batch(self, batch: str) -> bool:
+        """Whether the stream's micro-batch of that name is committed."""
+        return not self.ledger().where(F.col("batch") == batch).isEmpty()
 
-    def write_load(self, rows: DataFrame, load_id: int, covered: dict) -> int:
+    def write_load(self, rows: DataFrame, load_id: int, covered: dict, files: DataFrame, batch: str | None = None) -> int:
         """Store one load's rows and commit it in the ledger.
 
         ``covered`` maps each season the load is responsible for to the latest
         landing time it covers; each gets a ledger row, even with no new rows.
+        ``files`` are the landed files it read, ``batch`` the name of a
+        stream's micro-batch.
         """
         # The rows were found by reading this table's committed partitions; the
         # write replaces only this load's own (season, load) partitions, which
@@ -100,7 +120,9 @@ class RawTable:
             self.spark.read.schema(self.schema).parquet(self.path)
             .where(F.col("load_id") == load_id).groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()
         }
-        entries = [(load_id, y, until, written.get(y, 0)) for y, until in sorted(covered.items())]
+        (files.select("year", "event_id", "landed_at").distinct().withColumn("load_id", F.lit(load_id).cast("long"))
+         .write.mode("append").parquet(self.files_path))
+        entries = [(load_id, y, until, written.get(y, 0), batch) for y, until in sorted(covered.items())]
         self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.ledger_path)
         return sum(written.values())

@@ -53,12 +53,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       cluster_by: list[str] | None = None) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    if cluster_by:
-        df = cluster_layout(df, partition_by, cluster_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))

@@ -5,8 +5,8 @@ is merged into the raw table by ``foreachBatch``: within the batch, a key's
 rows of its earliest landing win (the first-load rule, so arrivals behave as
 if applied in ascending landing time), ids already stored for their race are
 dropped, and keyless rows go in once per arrival. Each micro-batch is one load
-of the raw table, identified by the batch id: a batch that was committed in
-the table's ledger is skipped when the stream delivers it again after a
+of the raw table, named in its ledger by checkpoint and batch id: a batch that
+was committed there is skipped when the stream delivers it again after a
 restart, and one that stopped half way is rewritten whole. Together with the
 stream's checkpoint, every arrival is stored exactly once.
 
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pitwall.operators.first_load import keep_first_landing
 from pitwall.plans.loads import LAP_KEY, RESULT_KEY, keyed_laps, keyed_results
 from pitwall.schemas import LANDED_LAP_SCHEMA, LANDED_RESULT_SCHEMA
-from pitwall.sources.landing import LAP_TABLE, RESULT_TABLE, conform_laps, conform_results
+from pitwall.sources.landing import LAP_TABLE, RESULT_TABLE, conform_laps, conform_results, table_path
 from pitwall.sources.raw_tables import RawTable, lap_table, new_rows, result_table
 from pitwall.sources.storage import fresh_dir
 
 
-def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], load_id: int) -> None:
-    """Merge one micro-batch of keyed landed rows into ``table`` as load ``load_id``."""
-    if table.is_committed(load_id):
+def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], name: str) -> None:
+    """Merge the micro-batch ``name`` of keyed landed rows into ``table``, unless it is stored already."""
+    if table.has_batch(name):
         return
     id_col = table.id_col
     keyed = keep_first_landing(batch.where(table.has_key()), key)
@@ -41,28 +41,25 @@ def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], load_id: i
     # pruned to those season partitions before the anti join.
     stored = table.read().where(F.col("year").isin(list(covered)))
     fresh = new_rows(arrivals, stored, id_col)
-    table.write_load(fresh, load_id, covered)
+    table.write_load(fresh, table.next_load_id(), covered, batch, name)
 
 
 def ingest_stream(spark: SparkSession, source: str, schema, prepare, table: RawTable,
-                  key: list[str], checkpoint: str, files: str | None = None,
-                  files_per_batch: int | None = None) -> None:
-    """Run the file stream over the folder ``source`` into ``table`` until all
-    available files are processed; ``files`` limits the stream to file names
-    matching a glob pattern."""
+                  key: list[str], checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Run the file stream over ``source``, a folder or one file, into
+    ``table`` until all available files are processed."""
     reader = spark.readStream.schema(schema)
-    if files:
-        reader = reader.option("pathGlobFilter", files)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = prepare(reader.parquet(source))
+    # Only a glob may name a single file; this one matches the source alone.
+    stream = prepare(reader.parquet(f"{source[:-1]}[{source[-1]}]"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # The merge reads the batch more than once; keep it for the duration.
         # A lost block is recomputed from the source files of this batch.
         batch.persist()
         try:
-            merge_arrivals(table, batch, key, batch_id + 1)
+            merge_arrivals(table, batch, key, f"{checkpoint}#{batch_id}")
         finally:
             batch.unpersist()
 
@@ -88,8 +85,8 @@ def stream_landed_laps(spark: SparkSession, root: str) -> DataFrame:
     a new raw lap table and return the stored table."""
     target = fresh_dir(spark, "stream-laps")
     table = lap_table(spark, f"{target}/laps_raw").ensure()
-    ingest_stream(spark, root, LANDED_LAP_SCHEMA, _lap_rows, table, LAP_KEY,
-                  f"{target}/_checkpoint", files=f"{LAP_TABLE}.parquet")
+    ingest_stream(spark, table_path(root, LAP_TABLE), LANDED_LAP_SCHEMA, _lap_rows, table, LAP_KEY,
+                  f"{target}/_checkpoint")
     return table.read()
 
 
@@ -97,6 +94,6 @@ def stream_landed_results(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed result files as a stream into a new raw result table."""
     target = fresh_dir(spark, "stream-results")
     table = result_table(spark, f"{target}/results_raw").ensure()
-    ingest_stream(spark, root, LANDED_RESULT_SCHEMA, _result_rows, table,
-                  RESULT_KEY, f"{target}/_checkpoint", files=f"{RESULT_TABLE}.parquet")
+    ingest_stream(spark, table_path(root, RESULT_TABLE), LANDED_RESULT_SCHEMA, _result_rows, table,
+                  RESULT_KEY, f"{target}/_checkpoint")
     return table.read()

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from pitwall.functions import (
     status_has,
     team_key_text,
 )
-from pitwall.functions.keys import ID_HASH_SETTING
 
 
 def _one(spark, expr, schema, row):
@@ -41,14 +42,16 @@ def test_fingerprint_is_deterministic_and_null_safe(spark):
     a = _one(spark, fingerprint64(F.col("t")), schema, ("2023|1|44|3",))
     assert a == _one(spark, fingerprint64(F.col("t")), schema, ("2023|1|44|3",))
     assert a != _one(spark, fingerprint64(F.col("t")), schema, ("2023|1|44|4",))
-    assert 0 <= a < 2 ** 60
     assert _one(spark, fingerprint64(F.col("t")), schema, (None,)) is None
-    spark.conf.set(ID_HASH_SETTING, "xxhash64")
-    try:
-        assert _one(spark, fingerprint64(F.col("t")), schema, (None,)) is None
-        assert _one(spark, fingerprint64(F.col("t")), schema, ("x",)) is not None
-    finally:
-        spark.conf.unset(ID_HASH_SETTING)
+
+
+def test_ids_use_all_64_bits(spark):
+    signs = set()
+    for text in ("2023|1|44|3", "a", "b", "c", "d", "e"):
+        expected = int.from_bytes(hashlib.md5(text.encode()).digest()[:8], "big", signed=True)
+        assert _one(spark, fingerprint64(F.col("t")), "t string", (text,)) == expected
+        signs.add(expected < 0)
+    assert signs == {True, False}
 
 
 @pytest.mark.parametrize("value,expected", [

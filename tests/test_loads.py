@@ -55,7 +55,7 @@ def test_replay_equals_literal_loads(spark, data_root, kind):
     source, id_col = ("landed_laps", "lap_id") if kind == "laps" else ("landed_results", "result_id")
     rows = con.execute(
         f"WITH {source} AS ({sql.statement(source)}) "
-        f"SELECT *, ('0x' || substr(md5(k), 1, 15))::BIGINT AS {id_col} FROM ("
+        f"SELECT *, ('0x' || substr(md5(k), 1, 16))::UBIGINT::BIT::BIGINT AS {id_col} FROM ("
         f"SELECT *, CAST(year AS VARCHAR) || '|' || CAST(event_id AS VARCHAR) || '|' || "
         + ("coalesce(DriverNumber, '') || '|' || CAST(LapNumber AS VARCHAR)" if kind == "laps"
            else "DriverNumber")
@@ -82,3 +82,24 @@ def test_catalog_ranks_match_a_plain_sort(spark):
     want = sorted((y, i, t) for y in (2022, 2023) for i, t in enumerate(sorted(set(stamps))))
     assert [(y, n) for y, n, _ in got] == [(y, n) for y, n, _ in want]
     assert [t.timestamp() for _, _, t in got] == [t.timestamp() for _, _, t in want]
+
+
+def test_file_that_becomes_visible_late_is_loaded(spark, mid_dir):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from pitwall.sources.landing import landed_laps
+    from pitwall.sources.raw_tables import lap_table
+    from pitwall.sources.storage import fresh_dir
+    laps = loads.keyed_laps(landed_laps(spark, mid_dir))
+    year = laps.agg(F.max("year")).first()[0]
+    one, two = [r[0] for r in laps.where(f"year = {year}").select("event_id").distinct().orderBy("event_id").limit(2).collect()]
+    noon = dt.datetime(2024, 1, 1, 12)
+    early = laps.where(f"year = {year} AND event_id = {one}").withColumn("landed_at", F.lit(noon))
+    late = laps.where(f"year = {year} AND event_id = {two}").withColumn("landed_at", F.lit(noon - dt.timedelta(hours=1)))
+    table = lap_table(spark, f"{fresh_dir(spark, 'late')}/laps_raw").ensure()
+    assert loads.merge_season(table, early, loads.LAP_KEY, year) > 0
+    both = early.unionByName(late)
+    assert loads.merge_season(table, both, loads.LAP_KEY, year) > 0
+    stored = {r[0] for r in table.read().select("event_id").distinct().collect()}
+    assert stored == {one, two}
+    assert loads.merge_season(table, both, loads.LAP_KEY, year) == 0

@@ -131,3 +131,17 @@ def test_upsert_updates_matched_and_inserts_new(spark):
     got = {(r.event_id, r.DriverNumber): r.Points
            for r in loads.upsert_rows(stored, batch, ["year", "event_id", "DriverNumber"], cols).collect()}
     assert got == {(1, "44"): 25.0, (1, "18"): 0.0, (2, "18"): 25.0}
+
+
+def test_warehouse_keeps_seasons_and_refuses_a_second_run(spark, small_dir):
+    from pitwall.plans.loads import Warehouse
+    folder = fresh_dir(spark, "lasting")
+    for year in (2022, 2023):
+        publish.refresh_season(spark, small_dir, year=year, warehouse=folder)
+    years = {r[0] for r in Warehouse(spark, f"{folder}/raw").laps.read().select("year").distinct().collect()}
+    assert years == {2022, 2023}
+    with publish.single_run(spark, folder):
+        with pytest.raises(publish.RunInProgress):
+            publish.refresh_season(spark, small_dir, year=2023, warehouse=folder)
+    with publish.single_run(spark, folder):
+        pass

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitwall.functions.keys import lap_key_present, with_lap_id
-from pitwall.operators.replay import loads_in_turn
+from pitwall.operators.replay import landed_files, loads_in_turn
 from pitwall.plans.loads import LAP_KEY, keyed_laps
 from pitwall.schemas import CONFORMED_LAP_FIELDS, RAW_LAP_COLUMNS, struct
 
@@ -47,7 +47,7 @@ def test_replay_matches_literal_loads(spark, rows):
                    landed_at=BASE + dt.timedelta(hours=landing))
         data.append(tuple(rec[c] for c in cols))
     df = keyed_laps(spark.createDataFrame(data, struct(CONFORMED_LAP_FIELDS)))
-    got = loads_in_turn(df, lap_key_present(), LAP_KEY, with_lap_id, RAW_LAP_COLUMNS)
+    got = loads_in_turn(df, landed_files(df, lap_key_present()), lap_key_present(), LAP_KEY, with_lap_id, RAW_LAP_COLUMNS)
     got_rows = sorted(
         ((r.year, r.event_id, r.DriverNumber, r.LapNumber, r.LapTime,
           round((r.loaded_at - BASE.replace(tzinfo=None)).total_seconds() / 3600))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pitwall import sql
-from pitwall.plans.loads import LAP_KEY, keyed_laps
+from pitwall.plans.loads import LAP_KEY, keyed_laps, merge_season
 from pitwall.sources.landing import landed_laps
 from pitwall.sources.raw_tables import lap_table
 from pitwall.sources.storage import fresh_dir
@@ -27,12 +27,12 @@ def test_stream_matches_sql(spark, data_root, where, job, name):
 def test_redelivered_batch_is_applied_once(spark, small_dir):
     table = lap_table(spark, f"{fresh_dir(spark, 'redeliver')}/laps_raw").ensure()
     batch = keyed_laps(landed_laps(spark, small_dir))
-    merge_arrivals(table, batch, LAP_KEY, 1)
+    merge_arrivals(table, batch, LAP_KEY, "stream#1")
     once = table.read().count()
-    merge_arrivals(table, batch, LAP_KEY, 1)
+    merge_arrivals(table, batch, LAP_KEY, "stream#1")
     assert table.read().count() == once
     # A later batch with the same rows adds only the keyless rows again.
-    merge_arrivals(table, batch, LAP_KEY, 2)
+    merge_arrivals(table, batch, LAP_KEY, "stream#2")
     keyless = batch.where("LapNumber IS NULL").count()
     assert table.read().count() == once + keyless
 
@@ -42,8 +42,27 @@ def test_restarted_stream_repeats_nothing(spark, small_dir):
     from pitwall.schemas import LANDED_LAP_SCHEMA
     target = fresh_dir(spark, "stream-restart")
     table = lap_table(spark, f"{target}/laps_raw").ensure()
-    args = (spark, small_dir, LANDED_LAP_SCHEMA, ingest._lap_rows, table, LAP_KEY, f"{target}/_checkpoint")
-    ingest.ingest_stream(*args, files="lap_timing.parquet")
+    args = (spark, f"{small_dir}/lap_timing.parquet", LANDED_LAP_SCHEMA, ingest._lap_rows, table, LAP_KEY, f"{target}/_checkpoint")
+    ingest.ingest_stream(*args)
     first = table.read().count()
-    ingest.ingest_stream(*args, files="lap_timing.parquet")
+    ingest.ingest_stream(*args)
     assert table.read().count() == first > 0
+
+
+def test_folder_of_part_files_is_streamed_whole(spark, small_dir):
+    landing = fresh_dir(spark, "parts")
+    spark.read.parquet(f"{small_dir}/lap_timing.parquet").repartition(3).write.parquet(f"{landing}/lap_timing.parquet")
+    whole = ingest.stream_landed_laps(spark, small_dir).count()
+    assert ingest.stream_landed_laps(spark, landing).count() == whole > 0
+
+
+def test_stream_adds_to_a_table_that_a_load_has_filled(spark, small_dir):
+    target = fresh_dir(spark, "mixed-loads")
+    table = lap_table(spark, f"{target}/laps_raw").ensure()
+    laps = keyed_laps(landed_laps(spark, small_dir)).where("LapNumber IS NOT NULL")
+    first, second = [r[0] for r in laps.select("year").distinct().orderBy("year").limit(2).collect()]
+    merge_season(table, laps, LAP_KEY, first)
+    before = table.read().count()
+    merge_arrivals(table, laps.where(f"year = {second}"), LAP_KEY, "stream#0")
+    added = table.read().where(f"year = {second}").count()
+    assert added > 0 and table.read().count() == before + added
