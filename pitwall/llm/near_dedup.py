@@ -59,23 +59,24 @@ def half_keys(shingles: np.ndarray, groups: int, rows: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, words: int, halves: int, rows: int) -> DataFrame:
     """Per document: set size, digest of the whole set, and its half keys."""
+    def sign_text(text: str | None) -> tuple:
+        shingles = shingle_set(text, words)
+        keys = half_keys(shingles, 2 * halves, rows) if len(shingles) else []
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            yield pd.DataFrame({
-                "id": batch["id"],
-                "n": [len(s) for s in sets],
-                "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "halves": [half_keys(s, 2 * halves, rows) if len(s) else [] for s in sets],
-            })
+            signed = pd.DataFrame(map(sign_text, batch["text"]), columns=["n", "digest", "halves"])
+            yield signed.assign(id=batch["id"])[["id", "n", "digest", "halves"]]
     return docs.mapInPandas(sign, "id long, n long, digest binary, halves array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]})
+            for k in range(0, len(batch), 200):  # sets take more room than texts
+                part = batch.iloc[k:k + 200]
+                yield pd.DataFrame({"id": part["id"], "shingles": [shingle_set(t, words).view(np.int64) for t in part["text"]]})
     return docs.mapInPandas(split, "id long, shingles array<long>")
 
 
