@@ -10,8 +10,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return (both.join(least, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -21,6 +20,14 @@ def _small_star(links: DataFrame) -> DataFrame:
             .where("a > b").distinct())
 
 
+def _flat(links: DataFrame) -> bool:
+    """Whether every node hangs on one node only, and that one on none."""
+    ends = (F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    nodes = (links.select(F.inline(F.array(*ends))).groupBy("node")
+             .agg(F.sum("hangs").alias("parents"), F.min("hangs").alias("least")))
+    return not nodes.where("parents > 1 OR (parents = 1 AND least = 0)").agg(F.count("*")).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node.
 
@@ -33,11 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     x, y = (F.col(c) for c in links.columns)
     links = (links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
              .where(x.isNotNull() & y.isNotNull() & (x != y)).distinct())
-    before = None
-    while True:
-        links = links.checkpoint()
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
-        links = _small_star(_large_star(links))
+    links = links.checkpoint()
+    while not _flat(links):
+        links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -104,21 +104,24 @@ def _candidates(tables: DataFrame, percent: int, draw: int) -> DataFrame:
     order = F.struct(F.when(F.col("turn") == 0, -F.col("closeness")).otherwise(0.0),
                      F.xxhash64("id", "turn", F.lit(draw)), "id", "n", "component")
     leaders = (tables.groupBy("key").agg(F.min(order).alias("leader"), F.count("*").alias("members"))
-               .where("members > 1").select("key", F.col("leader.id").alias("other"), F.col("leader.n").alias("m"),
-                                            F.col("leader.component").alias("theirs")))
+               .where("members > 1").select("key", "leader"))
+    member = F.struct("id", "component")
+    leader = F.struct("leader.id", "leader.component")
     return (tables.join(leaders, "key")
-            .where((F.col("component") != F.col("theirs"))
-                   & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
+            .where((F.col("component") != F.col("leader.component"))
+                   & (100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n")))
+            .select(F.greatest(member, leader).alias("a"), F.least(member, leader).alias("b"))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                    F.col("a.component").alias("group_a"), F.col("b.component").alias("group_b")).distinct())
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Likeness of each pair's full sets, and whether it reaches the limit."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes")))
+            .select(*pairs.columns, F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes")))
     union = F.col("sizes") - F.col("shared")
-    return both.select("a", "b", (F.col("shared") / union).alias("likeness"),
+    return both.select(*pairs.columns, (F.col("shared") / union).alias("likeness"),
                        (100 * F.col("shared") >= percent * union).alias("linked"))
 
 
@@ -137,14 +140,13 @@ def _unsettled(tables: DataFrame, groups: DataFrame, compared: DataFrame) -> Dat
 def _groups(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connected components of all links, drawing new leaders until none adds a link."""
     tables = tables.withColumns({"component": F.col("id"), "closeness": F.lit(0.0)})
-    links, draw = None, 0
+    groups, draw = None, 0
     while True:
         compared = _compared(_candidates(tables, percent, draw), sets, percent).checkpoint()
-        found = compared.where("linked").select("a", "b")
-        if links is not None and found.isEmpty():
+        found = compared.where("linked").select("group_a", "group_b")
+        if groups is not None and found.isEmpty():
             return groups
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        groups = connected_components(found if groups is None else groups.union(found))
         tables = _unsettled(tables, groups, compared).checkpoint()
         draw += 1
 
