@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitwall.plans import analysis, audits, loads, models, prediction, publish, quality
+from pitwall.plans import analysis, audits, loads, models, prediction, publish, quality, stops
 from pitwall.sources import landing
 from pitwall.streaming import ingest
 
@@ -33,6 +33,8 @@ JOBS = {
     "stream_landed_results": ingest.stream_landed_results,
     "points_finish_model": prediction.points_finish_model,
     "lap_time_model": prediction.lap_time_model,
+    "undercut_gain": stops.undercut_gain,
+    "safety_car_stop_savings": stops.safety_car_stop_savings,
     **{name: getattr(analysis, name) for name in (
         "degradation_curve", "tyre_life_cliff", "race_strategies", "teammate_pace_gap",
         "team_compound_degradation", "pit_leaderboard_team", "pit_leaderboard_driver",
