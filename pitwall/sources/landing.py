@@ -39,6 +39,7 @@ from pitwall.schemas import (
 LAP_TABLE = "lap_timing"
 RESULT_TABLE = "race_results"
 CALENDAR_TABLE = "race_calendar"
+RACE_FOLDERS = {LAP_TABLE: "laps", RESULT_TABLE: "results"}  # where the landing writer puts single races
 
 
 def table_path(root: str, table: str) -> str:
@@ -46,6 +47,13 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def landed_path(spark: SparkSession, root: str, table: str) -> str:
+    """The landed table under ``root`` or, where there is none, its folders of single races."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return table_path(root, table) if files.exists(path) else f"{root.rstrip('/')}/{RACE_FOLDERS[table]}"
+
+
 def scan_lap_files(spark: SparkSession, path: str) -> DataFrame:
     """Lap files as landed, with the landing schema (counters still doubles)."""
     return spark.read.schema(LANDED_LAP_SCHEMA).parquet(path)
@@ -87,11 +95,11 @@ def conform_results(landed: DataFrame) -> DataFrame:
 
 def landed_laps(spark: SparkSession, root: str) -> DataFrame:
     """Conformed lap rows of every landed file under ``root``."""
-    return conform_laps(scan_lap_files(spark, table_path(root, LAP_TABLE)))
+    return conform_laps(scan_lap_files(spark, landed_path(spark, root, LAP_TABLE)))
 
 
 def landed_results(spark: SparkSession, root: str) -> DataFrame:
-    return conform_results(scan_result_files(spark, table_path(root, RESULT_TABLE)))
+    return conform_results(scan_result_files(spark, landed_path(spark, root, RESULT_TABLE)))
 
 
 def calendar(spark: SparkSession, root: str) -> DataFrame:
