@@ -125,14 +125,3 @@ def quality_report_of(tables: Mapping[str, DataFrame], checks=CHECKS) -> DataFra
         rows = model_checks(model, tables[model], dimension, checks)
         out = rows if out is None else out.unionByName(rows)
     return out
-
-
-def failures_by_check(report_rows: list) -> dict[tuple[str, str, str], int | None]:
-    """Index collected report rows by (model, column_name, check_name)."""
-    return {(r["model"], r["column_name"], r["check_name"]): r["failures"] for r in report_rows}
-
-
-def passed(report_rows: list, model: str) -> bool:
-    """True when every check of ``model`` in the collected rows found nothing."""
-    return all(r["failures"] == 0 for r in report_rows if r["model"] == model)
-

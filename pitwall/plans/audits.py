@@ -10,7 +10,7 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.keys import fingerprint64, lap_key_text, result_key_text
@@ -70,31 +70,29 @@ def first_load_corrections(rows: DataFrame, key: Column, compared: list[str], pi
     """Later-landed rows whose compared values match no row of the key's first
     landing, so the append-only raw table never receives them.
 
-    ``rows`` holds a non-NULL ``key_text``. One row per (key, later landing)
-    that holds such a correction; ``pick`` orders candidate rows (first wins)
-    both among the corrections and among the first landing's rows, and
-    ``out`` names (output column, source column) pairs taken from each side.
+    One row per (key, later landing) that holds such a correction; rows with a
+    NULL ``key`` are left out. ``pick`` orders candidate rows (first wins) both
+    among the corrections and among the first landing's rows, and ``out`` names
+    (output column, source column) pairs of ``compared`` taken from each side.
+
+    Only races that landed more than once can hold corrections. Their rows are
+    reduced to distinct versions, so repeats are combined before the shuffle,
+    and everything after that looks at one key's versions at a time.
     """
-    keyed = rows.withColumn("key_text", key).where(F.col("key_text").isNotNull())
-    firsts = keyed.groupBy("key_text").agg(F.min("landed_at").alias("first_landed_at"))
-    dated = keyed.join(firsts, "key_text")
-    kept = dated.where(F.col("landed_at") == F.col("first_landed_at"))
-    later = dated.where(F.col("landed_at") > F.col("first_landed_at"))
-    kept_values = kept.select("key_text", *[F.col(c).alias(f"k_{c}") for c in compared]).distinct()
-    cond = [later["key_text"] == kept_values["key_text"]] + [
-        later[c].eqNullSafe(kept_values[f"k_{c}"]) for c in compared
-    ]
-    corrections = later.join(kept_values, cond, "left_anti")
-
-    def first_of(df: DataFrame, group: list[str], prefix: str) -> DataFrame:
-        best = F.min(F.struct(*pick, *[F.col(src).alias(f"v_{i}") for i, (_, src) in enumerate(out)]))
-        agg = df.groupBy(*group).agg(best.alias("b"))
-        return agg.select(*group, *[F.col("b").getField(f"v_{i}").alias(f"{prefix}{name}")
-                                    for i, (name, _) in enumerate(out)])
-
-    chosen = first_of(corrections, ["key_text", "landed_at", "first_landed_at"], "")
-    first = first_of(kept, ["key_text"], "first_")
-    return chosen.join(first, "key_text")
+    again = rows.groupBy("year", "event_id").agg(F.min("landed_at").alias("low"), F.max("landed_at").alias("high"))
+    versions = (rows.join(again.where("low < high"), ["year", "event_id"], "left_semi")
+                .select(key.alias("key_text"), "landed_at", *compared).where(F.col("key_text").isNotNull()).distinct())
+    chosen = F.struct(*pick, *[F.col(src).alias(f"v_{i}") for i, (_, src) in enumerate(out)])
+    of_key, of_values = Window.partitionBy("key_text"), Window.partitionBy("key_text", *compared)
+    dated = (versions.withColumn("first_landed_at", F.min("landed_at").over(of_key))
+             .withColumn("_first", F.min(F.when(F.col("landed_at") == F.col("first_landed_at"), chosen)).over(of_key))
+             .withColumn("_seen_at", F.min("landed_at").over(of_values)))
+    corrections = (dated.where(F.col("_seen_at") > F.col("first_landed_at"))
+                   .groupBy("key_text", "landed_at", "first_landed_at")
+                   .agg(F.min(chosen).alias("_later"), F.min("_first").alias("_first")))
+    return corrections.select("key_text", "landed_at", "first_landed_at", *[
+        F.col(side).getField(f"v_{i}").alias(f"{prefix}{name}")
+        for i, (name, _) in enumerate(out) for side, prefix in (("_later", ""), ("_first", "first_"))])
 
 
 def late_corrections_of(conformed_laps: DataFrame) -> DataFrame:
@@ -223,20 +221,25 @@ def driver_team_changes_of(stg_results: DataFrame) -> DataFrame:
 
 def landing_batch_audit_of(conformed_laps: DataFrame) -> DataFrame:
     """What each landing time brought: races, rows, rows whose key is new, and
-    rows without a key."""
+    rows without a key.
+
+    Rows are counted per key and landing first; the key's first landing is then
+    found among its few counts.
+    """
     key_parts = ["year", "event_id", ENTRY_CAR, "LapNumber"]
-    keyed = conformed_laps.withColumn(ENTRY_CAR, entry_car())
-    firsts = (
-        keyed.where(F.col("LapNumber").isNotNull())
-        .groupBy(*key_parts).agg(F.min("landed_at").alias("first_landed_at"))
-    )
-    dated = keyed.join(firsts, key_parts, "left")
-    new = F.col("LapNumber").isNotNull() & (F.col("landed_at") == F.col("first_landed_at"))
+    counted = (conformed_laps.withColumn(ENTRY_CAR, entry_car())
+               .groupBy(*key_parts, "landed_at").agg(F.count(F.lit(1)).alias("_n")))
+    dated = counted.withColumn("_first", F.min("landed_at").over(Window.partitionBy(*key_parts)))
+    no_key = F.col("LapNumber").isNull()
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
     return dated.groupBy("year", "landed_at").agg(
         F.count_distinct("event_id").alias("races"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(new).alias("new_key_rows"),
-        F.count_if(F.col("LapNumber").isNull()).alias("null_key_rows"),
+        F.sum("_n").alias("rows"),
+        rows_where(~no_key & (F.col("landed_at") == F.col("_first"))).alias("new_key_rows"),
+        rows_where(no_key).alias("null_key_rows"),
     )
 
 

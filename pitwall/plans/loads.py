@@ -30,7 +30,12 @@ from pitwall.sources.landing import (
     scan_result_files,
     table_path,
 )
-from pitwall.sources.landing_writer import land_races, read_landed_lap_folders, read_landed_result_folders
+from pitwall.sources.landing_writer import (
+    land_races,
+    land_results,
+    read_landed_lap_folders,
+    read_landed_result_folders,
+)
 from pitwall.sources.raw_tables import RawTable, lap_table, new_rows, result_table
 from pitwall.sources.storage import fresh_dir
 
@@ -197,7 +202,7 @@ def land_race_files(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "landing")
     cal = calendar(spark, root)
     land_races(scan_lap_files(spark, table_path(root, LAP_TABLE)), cal, f"{target}/laps")
-    land_races(scan_result_files(spark, table_path(root, RESULT_TABLE)), cal, f"{target}/results")
+    land_results(scan_result_files(spark, table_path(root, RESULT_TABLE)), cal, f"{target}/results")
     return read_landed_lap_folders(spark, f"{target}/laps")
 
 
@@ -222,7 +227,7 @@ def trial_first_race(spark: SparkSession, root: str, year: int | None = None) ->
     results_src = scan_result_files(spark, table_path(root, RESULT_TABLE))
     race = (F.col("year") == year) & (F.col("event_id") == F.lit(event))
     land_races(laps_src.where(race), cal, f"{target}/landing/laps")
-    land_races(results_src.where(race), cal, f"{target}/landing/results")
+    land_results(results_src.where(race), cal, f"{target}/landing/results")
     warehouse = Warehouse(spark, f"{target}/warehouse").ensure()
     laps = keyed_laps(conform_laps(read_landed_lap_folders(spark, f"{target}/landing/laps")))
     results = keyed_results(conform_results(read_landed_result_folders(spark, f"{target}/landing/results")))

@@ -100,11 +100,6 @@ RAW_RESULT_FIELDS: list[tuple[str, object]] = (
 RAW_RESULT_SCHEMA = struct(RAW_RESULT_FIELDS)
 RAW_RESULT_COLUMNS = [n for n, _ in RAW_RESULT_FIELDS]
 
-CALENDAR_COLUMNS = [
-    "RoundNumber", "Country", "Location", "OfficialEventName", "EventDate",
-    "EventName", "EventFormat", "year",
-]
-
 # Staged lap columns: (staged name, raw column), in staged order.
 STAGED_LAP_COLUMNS: list[tuple[str, str]] = [
     ("lap_id", "lap_id"),

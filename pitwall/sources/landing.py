@@ -10,11 +10,14 @@ schema are filled from the folder names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DayTimeIntervalType,
     DoubleType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -47,11 +50,32 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def landed_path(spark: SparkSession, root: str, table: str) -> str:
+def _scan_race_folders(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Files of single races, where a column without any value may have any stored type.
+
+    A download that knows no value of a column cannot tell its type and stores
+    another one (the deletion flags of early seasons). Spark's batch reader
+    refuses such files and its row reader takes them, so this scan belongs to a
+    session of its own with the batch reader off; the caller's session keeps
+    its settings.
+    """
+    session, view = spark.newSession(), f"races_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
+    session.read.schema(schema).parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def scan_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The landed table under ``root`` or, where there is none, its folders of single races."""
+    schema = {LAP_TABLE: LANDED_LAP_SCHEMA, RESULT_TABLE: LANDED_RESULT_SCHEMA}[table]
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return table_path(root, table) if files.exists(path) else f"{root.rstrip('/')}/{RACE_FOLDERS[table]}"
+    if files.exists(path):
+        return spark.read.schema(schema).parquet(table_path(root, table))
+    return _scan_race_folders(spark, schema, f"{root.rstrip('/')}/{RACE_FOLDERS[table]}")
 
 
 def scan_lap_files(spark: SparkSession, path: str) -> DataFrame:
@@ -95,11 +119,11 @@ def conform_results(landed: DataFrame) -> DataFrame:
 
 def landed_laps(spark: SparkSession, root: str) -> DataFrame:
     """Conformed lap rows of every landed file under ``root``."""
-    return conform_laps(scan_lap_files(spark, landed_path(spark, root, LAP_TABLE)))
+    return conform_laps(scan_landed(spark, root, LAP_TABLE))
 
 
 def landed_results(spark: SparkSession, root: str) -> DataFrame:
-    return conform_results(scan_result_files(spark, landed_path(spark, root, RESULT_TABLE)))
+    return conform_results(scan_landed(spark, root, RESULT_TABLE))
 
 
 def calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -119,21 +143,24 @@ def read_landed_results(spark: SparkSession, root: str) -> DataFrame:
     return landed_results(spark, root)
 
 
-def normalize_temporal(df: DataFrame, nanosecond_columns: tuple[str, ...] = ()) -> DataFrame:
+def normalize_temporal(df: DataFrame, nanosecond_columns: tuple[str, ...] = (),
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Durations become fractional seconds and datetimes ISO text, chosen by type.
 
     Interval columns become seconds as doubles; timestamp columns become ISO
     text with six fraction digits and a 'Z' (a timestamp with zone is written
     in UTC). A duration that a writer stored as whole nanoseconds cannot be told
     from a counter by its type, so such columns are named in
-    ``nanosecond_columns``. Other columns pass unchanged, in order, in one
-    projection.
+    ``nanosecond_columns``. Columns named in ``keep`` and those of other types
+    pass unchanged, in order, in one projection.
     """
     zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, DayTimeIntervalType):
+        if field.name in keep:
+            pass
+        elif isinstance(field.dataType, DayTimeIntervalType):
             c = duration_seconds(c)
         elif field.name in nanosecond_columns:
             c = nanoseconds_to_seconds(c)
@@ -149,10 +176,14 @@ def attach_event_name(results: DataFrame, cal: DataFrame) -> DataFrame:
     """Add the sanitized calendar event name to result rows of (year, event_id).
 
     Testing events are not races and are left out of the lookup; a result whose
-    race is missing from the calendar gets a NULL name. The calendar has one row
-    per event, so Spark broadcasts it while it is small and shuffles beyond.
+    race is missing from the calendar keeps the name it came with, or gets NULL.
+    The lookup has one row per event, so Spark broadcasts it while it is small
+    and shuffles beyond.
     """
     names = cal.where(~F.col("EventFormat").eqNullSafe(F.lit("testing"))).select(
         "year", F.col("RoundNumber").alias("event_id"),
-        sanitize_event_name(F.col("EventName")).alias("event_name"))
-    return results.drop("event_name").join(names, ["year", "event_id"], "left")
+        sanitize_event_name(F.col("EventName")).alias("_calendar_name"))
+    names = names.groupBy("year", "event_id").agg(F.min("_calendar_name").alias("_calendar_name"))
+    own = F.col("event_name") if "event_name" in results.columns else F.lit(None).cast("string")
+    return (results.join(names, ["year", "event_id"], "left")
+            .withColumn("event_name", F.coalesce("_calendar_name", own)).drop("_calendar_name"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.schemas import LANDED_LAP_FIELDS, LANDED_RESULT_SCHEMA, LANDED_LAP_SCHEMA
+from pitwall.sources.landing import attach_event_name, normalize_temporal
 
 # Lap columns in the order a landed lap folder is read back: the race first,
 # the landing columns next, LapStartDate last.
@@ -43,15 +44,21 @@ def land_races(rows: DataFrame, cal: DataFrame, root: str) -> None:
     """Write the latest file of every non-testing race under ``root``,
     replacing only the races written.
 
-    Rows are rebalanced by race: each race usually lands in one task and one
+    Durations are stored as seconds and dates as ISO text, whatever type the
+    download gave them; only the landing time stays a timestamp. Rows are rebalanced by race: each race usually lands in one task and one
     file, while adaptive execution splits a race too large for one task.
     """
-    kept = rows.join(testing_races(cal), ["year", "event_id"], "left_anti")
+    kept = normalize_temporal(rows, keep=("landed_at",)).join(testing_races(cal), ["year", "event_id"], "left_anti")
     (latest_files(kept).hint("rebalance", "year", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "event_id").parquet(root))
 
 
+def land_results(results: DataFrame, cal: DataFrame, root: str) -> None:
+    """Write result files like ``land_races``, each row with its event's name."""
+    land_races(attach_event_name(results, cal), cal, root)
+
+
 def read_landed_lap_folders(spark: SparkSession, root: str) -> DataFrame:
     """Landed lap folders read back as landed, race taken from the folders."""
     return spark.read.schema(LANDED_LAP_SCHEMA).parquet(root).select(*LANDED_LAP_READBACK)

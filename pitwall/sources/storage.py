@@ -35,13 +35,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def cluster_layout(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
     """Keep related rows together inside each stored partition.
 
-    Range-partitions by the partition and clustering columns and sorts within
-    each task, so a write partitioned by ``partition_by`` produces files whose
-    rows are ordered by race and driver (and compound) for tight min/max
-    statistics and good predicate pushdown.
+    Gathers rows by the partition columns and the first clustering column and
+    sorts within each task, so files hold whole races in order of race and
+    driver (and compound), with tight min/max statistics. Adaptive execution
+    splits what is too large for one task. Unlike a range shuffle this needs no
+    sample of its input, so the model is computed once.
     """
-    keys = [*partition_by, *cluster_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return (df.hint("rebalance", *partition_by, cluster_by[0])
+            .sortWithinPartitions(*partition_by, *cluster_by))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
