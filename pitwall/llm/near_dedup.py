@@ -4,7 +4,8 @@ A document is the set of its word shingles. Banded MinHash needs one group of
 hashes per table; here the tables share them. Each document gets two small
 collections of half keys, and table (i, j) is keyed by left half i with right
 half j, so ``halves`` squared tables cost only ``2 * halves`` groups of hashes.
-Documents that meet in a table are compared on their full shingle sets.
+Documents that meet in a table are compared on their full shingle sets: first
+with one member, then, where a table still holds several groups, all pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -22,6 +23,9 @@ from pitwall.llm.components import connected_components
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 4096
 _DRAWS = 3  # orders in which tables pick their leaders
+_CELL_SHINGLES = 250_000  # of a block of documents that are compared with each other
+_CELL_DOCS = 1250
+_RARE = 16  # sets that an element may be in to be counted pair by pair
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -93,62 +97,129 @@ def _table_rows(signed: DataFrame, halves: int) -> DataFrame:
             .select("id", "n", (F.col("left.slot") % _DRAWS).alias("turn"), F.xxhash64("left", "right").alias("key")))
 
 
-def _candidates(tables: DataFrame, percent: int, draw: int) -> DataFrame:
-    """Pairs of a table's members with its leader, where they are in different groups.
+def _candidates(tables: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a table's members with its leader.
 
     Comparing with leaders keeps a table of thousands of near copies linear.
-    As tables draw their leaders in several orders, documents that are alike
-    but both unlike one leader meet under another; one order takes the member
-    that was closest to those it has been compared with.
+    Tables draw their leaders in several orders, so that few documents are
+    left to ``_rest_links``.
     """
-    order = F.struct(F.when(F.col("turn") == 0, -F.col("closeness")).otherwise(0.0),
-                     F.xxhash64("id", "turn", F.lit(draw)), "id", "n", "component")
-    leaders = (tables.groupBy("key").agg(F.min(order).alias("leader"), F.count("*").alias("members"))
+    leaders = (tables.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", "turn"), "id", "n")).alias("leader"), F.count("*").alias("members"))
                .where("members > 1").select("key", "leader"))
-    member = F.struct("id", "component")
-    leader = F.struct("leader.id", "leader.component")
     return (tables.join(leaders, "key")
-            .where((F.col("component") != F.col("leader.component"))
+            .where((F.col("id") != F.col("leader.id"))
                    & (100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n")))
-            .select(F.greatest(member, leader).alias("a"), F.least(member, leader).alias("b"))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
-                    F.col("a.component").alias("group_a"), F.col("b.component").alias("group_b")).distinct())
+            .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct())
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Likeness of each pair's full sets, and whether it reaches the limit."""
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select(*pairs.columns, F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes")))
-    union = F.col("sizes") - F.col("shared")
-    return both.select(*pairs.columns, (F.col("shared") / union).alias("likeness"),
-                       (100 * F.col("shared") >= percent * union).alias("linked"))
+            .select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes")))
+    return both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _unsettled(tables: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """The tables that still hold several groups and pairs never compared."""
-    closeness = (compared.select(F.explode(F.array("a", "b")).alias("id"), "likeness")
-                 .groupBy("id").agg(F.avg("likeness").alias("closeness")))
-    labelled = (tables.drop("component", "closeness").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .join(closeness, "id", "left")
-                .withColumns({"component": F.coalesce("component", "id"), "closeness": F.coalesce("closeness", F.lit(0.0))}))
-    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-             .where("low < high AND members > 2"))
-    return labelled.join(mixed, "key", "left_semi")
+def _unsettled(tables: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of the tables that hold several groups and pairs never compared.
+
+    They are gathered by ``pivot``, a member that many tables have in common,
+    so two documents that share such a table share a pivot, mostly just one.
+    """
+    labelled = (tables.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    mixed = (labelled.groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+                  F.min_by("id", F.xxhash64("id")).alias("pivot"))
+             .where("low < high AND members > 2").select("key", "pivot"))
+    return labelled.join(mixed, "key").select("pivot", "id", "n", "component").distinct()
+
+
+def _cells(unsettled: DataFrame) -> DataFrame:
+    """Each pivot's documents dealt to cells of bounded size, where all pairs of different groups meet.
+
+    The largest group of a pivot is dealt to blocks of its own. Its blocks do
+    not meet each other, so many near copies and a few others stay linear.
+    """
+    weight = F.col("n") + _CELL_SHINGLES // _CELL_DOCS
+    sizes = unsettled.groupBy("pivot", "component").agg(F.sum(weight).alias("size"))
+    plan = (sizes.groupBy("pivot").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"))
+            .select("pivot", F.col("main.component").alias("main"),
+                    F.ceil(F.col("main.size") / _CELL_SHINGLES).cast("int").alias("mains"),
+                    F.ceil((F.col("size") - F.col("main.size")) / _CELL_SHINGLES).cast("int").alias("others")))
+
+    def numbers(count: Column) -> Column:
+        return F.sequence(F.lit(0), count - 1)
+    block = F.pmod(F.xxhash64("id"), F.when(F.col("component") == F.col("main"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+    with_others = F.transform(numbers(F.col("others")), lambda k: F.struct(F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
+    cells = (F.when(F.col("component") == F.col("main"),
+                    F.transform(numbers(F.col("others")), lambda k: F.struct(k.alias("x"), (-1 - F.col("block")).alias("y"))))
+             .otherwise(F.concat(F.transform(numbers(F.col("mains")), lambda k: F.struct(F.col("block").alias("x"), (-1 - k).alias("y"))),
+                                 F.filter(with_others, lambda c: c["x"] < c["y"]))))
+    return (unsettled.join(plan, "pivot").withColumn("block", block)
+            .select("pivot", "id", "component", F.explode(cells).alias("cell")).select("pivot", "cell.x", "cell.y", "id", "component"))
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share, above the diagonal."""
+    docs = len(sets)
+    owner = np.repeat(np.arange(docs), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((docs, docs), np.int64)
+    rare = times[column] <= _RARE
+    some, own = column[rare], owner[rare]
+    for step in range(1, _RARE):  # elements of few sets: pair their owners
+        same = np.flatnonzero(some[step:] == some[:-step])
+        np.add.at(counts, (own[same], own[same + step]), 1)
+    often = np.flatnonzero(times > _RARE)
+    for start in range(0, len(often), _BLOCK):  # elements of many: multiply matrices
+        part = often[start:start + _BLOCK]
+        low, high = np.searchsorted(column, [part[0], part[-1] + 1])
+        inside = np.flatnonzero(times[column[low:high]] > _RARE) + low
+        has = np.zeros((docs, len(part)), np.float32)
+        has[owner[inside], np.searchsorted(part, column[inside])] = 1
+        counts += (has @ has.T).astype(np.int64)
+    return np.triu(counts, 1)
+
+
+def _spanning(links: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the links as connect the same nodes."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.get(node, node)) != node:
+            parent[node] = parent.get(above, above)
+            node = above
+        return node
+    kept = []
+    for a, b in links.tolist():
+        x, y = root(a), root(b)
+        if x != y:
+            parent[x] = y
+            kept.append((a, b))
+    return kept
+
+
+def _rest_links(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups, from all pairs of each cell's full sets."""
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        group, size = cell["component"].to_numpy(), cell["shingles"].map(len).to_numpy()
+        shared = shared_counts(list(cell["shingles"]))
+        x, y = np.nonzero(shared)
+        shared = shared[x, y]
+        linked = (100 * shared >= percent * (size[x] + size[y] - shared)) & (group[x] != group[y])
+        between = np.unique(np.column_stack([group[x[linked]], group[y[linked]]]), axis=0)
+        return pd.DataFrame(_spanning(between), columns=["a", "b"], dtype=np.int64)
+    return _cells(unsettled).join(sets, "id").groupBy("pivot", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def _groups(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Connected components of all links, drawing new leaders until none adds a link."""
-    tables = tables.withColumns({"component": F.col("id"), "closeness": F.lit(0.0)})
-    groups, draw = None, 0
-    while True:
-        compared = _compared(_candidates(tables, percent, draw), sets, percent).checkpoint()
-        found = compared.where("linked").select("group_a", "group_b")
-        if groups is not None and found.isEmpty():
-            return groups
-        groups = connected_components(found if groups is None else groups.union(found))
-        tables = _unsettled(tables, groups, compared).checkpoint()
-        draw += 1
+    """Connected components of all links between documents that share a table."""
+    groups = connected_components(_links(_candidates(tables, percent), sets, percent))
+    unsettled = _unsettled(tables, groups).checkpoint()
+    return connected_components(groups.union(_rest_links(unsettled, sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,

@@ -2,6 +2,7 @@
 
 import random
 
+from pitwall.llm import near_dedup
 from pitwall.llm.components import connected_components
 from pitwall.llm.near_dedup import drop_near_duplicates, near_duplicates, shingle_set
 
@@ -43,6 +44,33 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found == _all_pairs(texts, 4, 80)
 
 
+def _made_up_forms():
+    """Texts from one template, mostly about 75 % alike, and pairs of them that are about 83 % alike."""
+    rng = random.Random(11)
+    template = [f"w{k}" for k in range(800)]
+
+    def filled(edits):
+        return " ".join(edits.get(k, word) for k, word in enumerate(template))
+    texts = []
+    for doc in range(400):
+        edits = {k: f"d{doc}" for k in rng.sample(range(800), 14)}
+        texts.append(filled(edits))
+        if doc % 8 == 0:
+            kept = dict(rng.sample(sorted(edits.items()), 5))
+            texts.append(filled({**{k: f"e{doc}" for k in rng.sample(range(800), 9)}, **kept}))
+    return dict(enumerate(rng.sample(texts, len(texts))))
+
+
+def test_copies_within_a_template_family_are_found(spark, monkeypatch):
+    texts = _made_up_forms()
+    expected = _all_pairs(texts, 4, 80)
+    assert 40 < sum(not kept for _, _, kept in expected.values()) < 100
+    docs = spark.createDataFrame([(i, t, "x", "y", 1) for i, t in texts.items()], SCHEMA)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=4).collect()} == expected
+    monkeypatch.setattr(near_dedup, "_CELL_SHINGLES", 50_000)  # several blocks
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=4).collect()} == expected
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", "", "", 0), (5, "a b c d e f", "", "", 0), (3, "A b c d e f", "", "", 0),
                                   (None, "a b c d e f", "", "", 0)], SCHEMA)
