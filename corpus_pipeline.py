@@ -27,9 +27,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines of 20 characters or more that ten documents share stay in the first one only.
 
-    A document that had nothing else goes.
+    Lines of more than 50 words do so from the second document on. A document that had nothing else goes.
     """
-    cleaned = drop_repeated_lines(docs, min_docs=10, min_chars=20)
+    cleaned = drop_repeated_lines(docs, min_docs=10, min_chars=20, long_words=50)
     emptied = (F.col("_n_dropped") > 0) & (F.trim("text") == "")
     return (cleaned.where(~emptied).withColumn("n_chars", F.when(F.col("_n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))

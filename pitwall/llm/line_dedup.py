@@ -82,33 +82,45 @@ def _merge_parts(parts: DataFrame) -> DataFrame:
             .mapInPandas(merge, "segment int, twice binary"))
 
 
-def _suspects(docs: DataFrame, twice: np.ndarray, min_chars: int) -> DataFrame:
-    """A row for each document and distinct line that the second filter holds."""
+def _long_lines(text: str, digests: list[bytes | None], long_words: int) -> set[bytes]:
+    """The digests of lines of more than ``long_words`` words parted by ASCII white space."""
+    lines = text.encode("utf-8", "replace").split(b"\n")
+    return {d for line, d in zip(lines, digests, strict=True) if d and len(line.split()) > long_words}
+
+
+def _suspects(docs: DataFrame, twice: np.ndarray, min_chars: int, long_words: int | None) -> DataFrame:
+    """A row for each document and distinct line that the second filter holds, and whether the line is long."""
     shared = docs.sparkSession.sparkContext.broadcast(twice)
     bits = len(twice) * 8
 
     def suspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packed = shared.value
         for batch in batches:
-            ids, keys = [], []
+            ids, keys, long = [], [], []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                found = list({d for d in _digests(text, min_chars) if d})
+                digests = _digests(text, min_chars)
+                found = list({d for d in digests if d})
                 if found:
                     at = _positions(found, bits)
                     held = (packed[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1
                     keys += [d for d, yes in zip(found, held.all(axis=1), strict=True) if yes]
-                    ids += [doc] * (len(keys) - len(ids))
-            yield pd.DataFrame({"id": ids, "line": keys})
-    return docs.mapInPandas(suspect, "id long, line binary")
+                    if len(keys) > len(ids):
+                        of_many_words = set() if long_words is None else _long_lines(text, digests, long_words)
+                        long += [d in of_many_words for d in keys[len(ids):]]
+                        ids += [doc] * (len(keys) - len(ids))
+            yield pd.DataFrame({"id": ids, "line": keys, "long": long})
+    return docs.mapInPandas(suspect, "id long, line binary, long boolean")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 2,
-                   min_chars: int = 1, keep_first: bool = True, filter_bits: int = 1 << 26) -> DataFrame:
+                   min_chars: int = 1, keep_first: bool = True, filter_bits: int = 1 << 26,
+                   long_words: int | None = None) -> DataFrame:
     """The lines that each document should lose: ``doc_id, lines`` (digests of their keys).
 
     A line counts once for each document, and is repeated if at least
-    ``min_docs`` documents have it; with ``keep_first`` the document with the
-    smallest id keeps it. The second filter is broadcast; ``filter_bits`` (a
+    ``min_docs`` documents have it, a line of more than ``long_words`` words
+    if two have it: so long a passage is no chance. With ``keep_first`` the
+    document with the smallest id keeps it. The second filter is broadcast; ``filter_bits`` (a
     power of two from 2**16) bounds its size whatever the corpus. An overfull
     filter suspects more lines and so shuffles more digests, but every suspect
     is counted exactly, so the result never changes.
@@ -117,9 +129,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     twice = np.zeros((filter_bits // _SEGMENT, _SEGMENT // 8), np.uint8)
     for segment, packed in _merge_parts(_filter_parts(docs, filter_bits, min_chars)).toLocalIterator():
         twice[segment] = np.frombuffer(packed, np.uint8)
-    suspects = _suspects(docs, twice.ravel(), min_chars).checkpoint()
-    counts = (suspects.groupBy("line").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
-              .where(F.col("docs") >= min_docs).select("line", "first"))
+    suspects = _suspects(docs, twice.ravel(), min_chars, long_words).checkpoint()
+    counts = (suspects.groupBy("line").agg(F.count("*").alias("docs"), F.min("id").alias("first"), F.max("long").alias("long"))
+              .where(F.col("docs") >= F.when(F.col("long"), min(2, min_docs)).otherwise(min_docs)).select("line", "first"))
     found = suspects.join(counts, "line")
     if keep_first:
         found = found.where("id != first")

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_boilerplate
 from pitwall.llm.decontaminate import contamination, drop_contaminated
 from pitwall.llm.line_dedup import drop_repeated_lines
 from pitwall.llm.order_minhash import fingerprint_text, likeness, with_fingerprint
@@ -34,6 +35,14 @@ def test_an_overfull_filter_changes_nothing(spark):
     assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()
 
 
+def test_two_documents_are_enough_for_a_long_passage(spark):
+    passage, fifty = " ".join(f"w{k}" for k in range(51)), " ".join(f"v{k}" for k in range(50))
+    texts = [f"{passage}\n{fifty}\nfirst", f"second\n{passage.upper()} \n{fifty}", passage]
+    docs = _docs(spark, texts).withColumn("n_chars", F.length("text"))
+    found = {r.doc_id: (r.text, r.n_chars) for r in without_boilerplate(spark, docs, "").collect()}
+    assert found == {0: (texts[0], len(texts[0])), 1: (f"second\n{fifty}", len(fifty) + 7)}
+
+
 def _hits(text, items):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for t in [text, *items]]
     doc, hit, found = words[0], set(), set()
