@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.near_dedup import half_keys, shingle_set
+from pitwall.llm.near_dedup import drop_near_duplicates
 
 # Letters that a character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -127,38 +127,24 @@ def toxicity(restored: str, terms: dict[str, float]) -> float:
     return sum(nlargest(2, weights)) / 2
 
 
-def _without_copies(texts: DataFrame) -> DataFrame:
-    """One text (with its ``toxic``) for each value of three MinHashes in turn.
-
-    Near copies share most of them. Left in, a family of copies would make
-    every rare word of a toxic text look toxic.
-    """
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(text, 5) for text in batch["text"]]
-            keys = [half_keys(s, 3, 1) if len(s) else [0, 0, 0] for s in sets]
-            yield batch.assign(**{f"key{k}": [int(own[k]) for own in keys] for k in range(3)})
-    signed = texts.mapInPandas(sign, "text string, toxic int, key0 long, key1 long, key2 long")
-    for key in ("key0", "key1", "key2"):
-        row = F.struct("text", "toxic", "key0", "key1", "key2")
-        signed = signed.groupBy(key).agg(F.min_by(row, F.struct(F.xxhash64("text"), "toxic")).alias("row")).select("row.*")
-    return signed.select("text", "toxic").where("text IS NOT NULL")
-
-
 def learn_terms(docs: DataFrame, labels: DataFrame, triples: np.ndarray, sample_rows: int = 20_000,
                 certainty: float = 3.3) -> dict[str, float]:
     """Terms that mark toxic texts, with a low estimate of how often they do.
 
     ``labels`` says for a ``doc_id`` whether it is ``toxic`` (0 or 1). The
     estimate is the lower end of a Wilson interval of ``certainty`` standard
-    deviations, so a term needs several texts to count; copies count as one.
+    deviations, so a term needs several texts to count. Near copies, found by their
+    full shingle sets, count as one: a family of them would make every rare
+    word of a toxic text look toxic.
     About ``sample_rows`` labels, drawn by hash, are used, which also bounds
     what is broadcast and the number of terms.
     """
     labels = labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("_labelled"), "toxic")
     percent = 100 * sample_rows / max(1, labels.count())
     drawn = labels.where(F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000)) < 10_000 * percent)
-    texts = _without_copies(docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled")).select("text", "toxic"))
+    labelled = (docs.where("text IS NOT NULL").join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled"))
+                .groupBy("doc_id", "text").agg(F.min("toxic").alias("toxic")).checkpoint())
+    texts = drop_near_duplicates(labelled).select("text", "toxic")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer, seen, toxic = Restorer(triples), Counter(), Counter()

@@ -101,3 +101,15 @@ def test_disguised_insults_score_like_plain_ones(spark):
     found = [r.score for r in table.select("doc_id", score.alias("score")).orderBy("doc_id").collect()]
     assert [s >= 0.3 for s in found] == [False, True, True, True, False, False, False, False]
     assert toxicity.fit(docs.select("doc_id", "text").where("false"), docs.where("false"))[1] == {}
+
+
+def test_unlike_texts_with_one_common_passage_all_count(spark):
+    """Made-up texts under one notice: only whole copies are left out of the learning."""
+    rng = random.Random(8)
+    notice = " ".join(f"notice{chr(97 + k)}" for k in range(26))
+    words = "river stone window garden letter summer kitchen morning paper idea stood looked silver".split()
+    rows = [(i, " ".join([notice, *rng.choices(words, k=14), *(["idiot"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(300)]
+    rows += [(300 + i, f"{notice} {' '.join(words)} harmless", 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))[1]
+    assert terms["idiot"] > 0.7 and "harmless" not in terms
