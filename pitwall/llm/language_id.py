@@ -31,15 +31,19 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
                      sample_chars: int = 2000) -> dict[str, bytes]:
     """Dictionary text for each language: the beginnings of ``sample_texts`` of its texts.
 
-    The texts are drawn by hash, so every run takes the same ones. At most
+    The beginnings are drawn by hash, so every run takes the same ones, and
+    copies count as one, lest a dictionary repeat a single text. At most
     ``sample_texts * sample_chars`` characters a language reach the caller.
     Rows without text or language are left out.
     """
     text = F.col(text_col)
-    drawn = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
-             .select(F.col(lang_col).alias("lang"), F.xxhash64(text).alias("draw"), F.substring(text, 1, sample_chars).alias("start"))
-             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "start")))
-             .where(F.col("rank") <= sample_texts))
+    starts = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
+              .select(F.col(lang_col).alias("lang"), F.substring(text, 1, sample_chars).alias("start"))
+              .withColumn("draw", F.xxhash64("start")))
+    lowest = (starts.select("lang", "draw").distinct()
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+              .where(F.col("rank") <= sample_texts))
+    drawn = starts.join(F.broadcast(lowest), ["lang", "draw"]).groupBy("lang", "rank").agg(F.min("start").alias("start"))
     samples: dict[str, list[bytes]] = {}
     for row in drawn.orderBy("lang", "rank").collect():
         samples.setdefault(row.lang, []).append(_letters(row.start))

@@ -52,6 +52,13 @@ def test_languages_by_compression(spark):
     assert {r.lang_pred for r in language_id.identify_languages(table, {}).collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_a_language_sample(spark):
+    texts = ["ka to mi", "ru ka to", "mi mi ru"]
+    known = spark.createDataFrame([(text, "aa") for text in texts * 10], "text string, lang string")
+    sample = language_id.language_samples(known, sample_texts=3)["aa"].decode()
+    assert len(sample) == 26 and all(text in sample for text in texts)
+
+
 def test_secrets_and_random_strings(spark):
     # Made-up credentials.
     texts = ["é password = 'hunter22hunter'", "token=short", "AKIA" + "Q7" * 8, "x " + "0af3" * 8, "key q9Zx7Kp2LmW4vT8sRb3N end",
