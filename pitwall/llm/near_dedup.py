@@ -72,10 +72,13 @@ def _signatures(docs: DataFrame, words: int, halves: int, rows: int) -> DataFram
         for batch in batches:
             signed = pd.DataFrame(map(sign_text, batch["text"]), columns=["n", "digest", "halves"])
             yield signed.assign(id=batch["id"])[["id", "n", "digest", "halves"]]
-    return docs.mapInPandas(sign, "id long, n long, digest binary, halves array<long>")
+    # Beside a null, pandas would turn long ids into floats, so they pass as text.
+    signed = docs.select(F.col("id").cast("string"), "text").mapInPandas(sign, "id string, n long, digest binary, halves array<long>")
+    return signed.withColumn("id", F.col("id").cast("long"))
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """The whole shingle set of each of ``docs`` (id, text), whose ids are filled."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), 200):  # sets take more room than texts
@@ -112,7 +115,7 @@ def _candidates(tables: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct())
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are alike enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -215,9 +218,9 @@ def _rest_links(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return _cells(unsettled).join(sets, "id").groupBy("pivot", "x", "y").applyInPandas(compare, "a long, b long")
 
 
-def _groups(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_groups(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connected components of all links between documents that share a table."""
-    groups = connected_components(_links(_candidates(tables, percent), sets, percent))
+    groups = connected_components(linked_pairs(_candidates(tables, percent), sets, percent))
     unsettled = _unsettled(tables, groups).checkpoint()
     return connected_components(groups.union(_rest_links(unsettled, sets, percent)))
 
@@ -242,8 +245,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = (signed.where("n > 0 AND id IS NOT NULL").groupBy("digest")
               .agg(F.min("id").alias("first"), F.min_by("n", "id").alias("n"), F.min_by("halves", "id").alias("halves")))
     tables = _table_rows(firsts.withColumnRenamed("first", "id"), halves).checkpoint()
-    sets = _sets(docs.join(tables.select("id").distinct(), "id", "left_semi"), words).checkpoint()
-    groups = _groups(tables, sets, percent)
+    sets = shingle_sets(docs.join(tables.select("id").distinct(), "id", "left_semi"), words).checkpoint()
+    groups = linked_groups(tables, sets, percent)
     roots = (firsts.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "first").alias("root")))
     component = F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("id"))
