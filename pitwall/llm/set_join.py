@@ -69,9 +69,10 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
 def _frequencies(signed: DataFrame) -> np.ndarray:
     """The logarithm of each counter's total, as a byte: one megabyte at any size of the corpus."""
     counts = signed.where("start IS NOT NULL").select("start", F.posexplode("counts").alias("place", "hits")).where("hits > 0")
-    totals = counts.groupBy((F.col("start") + F.col("place")).alias("counter")).agg(F.sum("hits").alias("hits")).toPandas()
+    level = F.least(F.lit(255), 6 * F.log2(1 + F.sum("hits"))).cast("short")
+    levels = counts.groupBy((F.col("start") + F.col("place")).alias("counter")).agg(level.alias("level")).toArrow()
     frequency = np.zeros(COUNTERS, np.uint8)
-    frequency[totals["counter"]] = np.minimum(255, 6 * np.log2(1 + totals["hits"].to_numpy(np.float64)))
+    frequency[levels["counter"].to_numpy()] = levels["level"].to_numpy()
     return frequency
 
 
