@@ -20,6 +20,7 @@ JOBS = {
     "rpt_race_result_vs_pace": models.rpt_race_result_vs_pace,
     "quality_report": quality.quality_report,
     "refresh_season": publish.refresh_season,
+    "backfill_warehouse": publish.backfill_warehouse,
     "publish_models": publish.publish_models,
     "rebuild_season_models": publish.rebuild_season_models,
     "load_season_laps": loads.load_season_laps,
@@ -53,3 +54,5 @@ JOBS = {
 # Jobs that take a season; without one they use the latest landed season.
 SEASON_JOBS = {"refresh_season", "rebuild_season_models", "load_season_laps", "load_season_results",
                "trial_first_race"}
+# Jobs that can add to a lasting warehouse.
+WAREHOUSE_JOBS = {"refresh_season", "backfill_warehouse"}

@@ -27,6 +27,7 @@ from pitwall.sources.landing import (
     landed_laps,
     landed_results,
     scan_lap_files,
+    scan_landed,
     scan_result_files,
     table_path,
 )
@@ -76,7 +77,7 @@ def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list
     replay = loads_in_turn(rows.where(in_pending), files, table.has_key(), key, table.add_id, table.columns,
                            None if loaded.isEmpty() else loaded)
     fresh_rows = new_rows(replay, table.read().where(in_pending), table.id_col)
-    return table.write_load(fresh_rows, table.next_load_id(), pending, files)
+    return table.write_load(fresh_rows, pending, files)
 
 
 def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -> int:
@@ -164,10 +165,9 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     which must equal those of one uninterrupted run.
 
     The run stops after the laps are loaded and before the results; then a
-    results write is cut short, leaving the first race of the last season in
-    the folder under the id the results load takes, with no ledger row. The
-    restart skips the committed lap load and replaces the partial results; a
-    second restart changes nothing.
+    results load is cut short: it has stored the first race of the last season
+    and listed its files, but has no ledger row. The restart skips the committed
+    lap load and loads all results; a second restart changes nothing.
     """
     warehouse = Warehouse(spark, fresh_dir(spark, "warehouse"))
 
@@ -186,8 +186,8 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     season = results.where(F.col("year") == last)
     first_race = season.agg(F.min("event_id")).first()[0]
     partial = season.where(F.col("event_id") == first_race)
-    (partial.select(*table.columns).withColumn("load_id", F.lit(table.next_load_id()).cast("long"))
-     .write.mode("append").partitionBy("year", "load_id").parquet(table.path))
+    table.write_rows(partial, "cut-short")
+    table.write_files(season, "cut-short")
 
     load_all(spark, root, warehouse)
     load_all(spark, root, warehouse)
@@ -212,27 +212,29 @@ def first_race(cal: DataFrame, year: int) -> int | None:
     return events.agg(F.min("RoundNumber")).first()[0]
 
 
-def trial_first_race(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """Trial run: land and load only the season's first non-testing event.
+def trial_landing(spark: SparkSession, root: str, year: int, target: str) -> tuple[DataFrame, DataFrame]:
+    """Land only the season's first non-testing event below ``target``: its conformed laps and results.
 
-    The event's latest lap and result files are landed and loaded into empty
-    raw tables; the stored laps are returned. If the event has no landed laps
-    the result is empty; no other event is tried.
+    The event's latest lap and result files land. If it has none, nothing does;
+    no other event is tried.
     """
-    year = latest_season(spark, root) if year is None else year
     cal = calendar(spark, root)
-    event = first_race(cal, year)
+    race = (F.col("year") == year) & (F.col("event_id") == F.lit(first_race(cal, year)))
+    land_races(scan_landed(spark, root, LAP_TABLE).where(race), cal, f"{target}/laps")
+    land_results(scan_landed(spark, root, RESULT_TABLE).where(race), cal, f"{target}/results")
+    return (conform_laps(read_landed_lap_folders(spark, f"{target}/laps")),
+            conform_results(read_landed_result_folders(spark, f"{target}/results")))
+
+
+def trial_first_race(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Trial run: land and load only the season's first non-testing event into
+    empty raw tables, and return the stored laps."""
+    year = latest_season(spark, root) if year is None else year
     target = fresh_dir(spark, "trial")
-    laps_src = scan_lap_files(spark, table_path(root, LAP_TABLE))
-    results_src = scan_result_files(spark, table_path(root, RESULT_TABLE))
-    race = (F.col("year") == year) & (F.col("event_id") == F.lit(event))
-    land_races(laps_src.where(race), cal, f"{target}/landing/laps")
-    land_results(results_src.where(race), cal, f"{target}/landing/results")
+    laps, results = trial_landing(spark, root, year, f"{target}/landing")
     warehouse = Warehouse(spark, f"{target}/warehouse").ensure()
-    laps = keyed_laps(conform_laps(read_landed_lap_folders(spark, f"{target}/landing/laps")))
-    results = keyed_results(conform_results(read_landed_result_folders(spark, f"{target}/landing/results")))
-    merge_season(warehouse.laps, laps, LAP_KEY, year)
-    merge_season(warehouse.results, results, RESULT_KEY, year)
+    merge_season(warehouse.laps, keyed_laps(laps), LAP_KEY, year)
+    merge_season(warehouse.results, keyed_results(results), RESULT_KEY, year)
     return warehouse.laps.read()
 
 

@@ -10,6 +10,7 @@ lost executor only recomputes the step it was running.
 
 from __future__ import annotations
 
+import threading
 import time
 from contextlib import contextmanager
 
@@ -20,7 +21,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitwall.operators.quality import CHECKS, DIMENSION, model_checks
 from pitwall.plans import marts, reports, staging
-from pitwall.plans.loads import LAP_KEY, RESULT_KEY, Warehouse, keyed_laps, keyed_results, latest_season, merge_season
+from pitwall.plans.loads import (
+    LAP_KEY,
+    RESULT_KEY,
+    Warehouse,
+    keyed_laps,
+    keyed_results,
+    latest_season,
+    merge_season,
+    trial_landing,
+)
 from pitwall.plans.models import Models, models
 from pitwall.sources.landing import landed_laps, landed_results
 from pitwall.sources.storage import fresh_dir, publish_view, write_table
@@ -178,12 +188,13 @@ class RunInProgress(RuntimeError):
 
 
 @contextmanager
-def single_run(spark: SparkSession, folder: str, expires_hours: float = 24):
+def single_run(spark: SparkSession, folder: str, expires_seconds: float = 3600):
     """Hold the folder for one run: a second one at the same time is refused.
 
     Runs are numbered: each creates the next file in ``_runs``, which the file
-    system lets only one of them do, and marks it done at its end. A run that
-    crashed holds the folder until its file is ``expires_hours`` old.
+    system lets only one of them do, rewrites it again and again while it lives,
+    and marks it done at its end. So a run may take any time, and one that
+    crashed holds the folder until its file is ``expires_seconds`` old.
     """
     jvm = spark.sparkContext._jvm
     runs = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_runs")
@@ -191,31 +202,48 @@ def single_run(spark: SparkSession, folder: str, expires_hours: float = 24):
     fs.mkdirs(runs)
     found = {f.getPath().getName(): f.getModificationTime() for f in fs.listStatus(runs)}
     last = max((int(name) for name in found if name.isdigit()), default=0)
-    if last and f"{last}.done" not in found and time.time() - found[str(last)] / 1000 < expires_hours * 3600:
+    if last and f"{last}.done" not in found and time.time() - found[str(last)] / 1000 < expires_seconds:
         raise RunInProgress(f"run {last} holds {folder}")
     own = jvm.org.apache.hadoop.fs.Path(runs, str(last + 1))
     try:
         fs.create(own, False).close()
     except Py4JJavaError as error:
         raise RunInProgress(f"run {last + 1} holds {folder}") from error
+    ended = threading.Event()
+
+    def renew() -> None:
+        while not ended.wait(expires_seconds / 20):
+            try:
+                fs.create(own, True).close()
+            except Py4JJavaError:
+                continue  # a file system that fails for a moment; the next renewal comes well before the end
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
+        ended.set()
+        renewal.join()
         fs.create(own.suffix(".done"), False).close()
 
 
-def refresh_in(spark: SparkSession, root: str, folder: str, year: int) -> list:
+def refresh_in(spark: SparkSession, root: str, folder: str, year: int, trial: bool = False) -> list:
     """Load ``year`` into the raw tables below ``folder``, rebuild every model
     over all loaded years, and run the key checks in dependency order.
 
     A model is built, and its checks run, only when every model it depends on
     passed all of its checks; the checks of skipped models report NULL.
-    Returns the 25 report rows.
+    ``trial`` loads the season's first non-testing event only. Returns the 25
+    report rows.
     """
     with single_run(spark, folder):
         warehouse = Warehouse(spark, f"{folder}/raw").ensure()
-        merge_season(warehouse.laps, keyed_laps(landed_laps(spark, root)), LAP_KEY, year)
-        merge_season(warehouse.results, keyed_results(landed_results(spark, root)), RESULT_KEY, year)
+        if trial:
+            laps, results = trial_landing(spark, root, year, fresh_dir(spark, "trial"))
+        else:
+            laps, results = landed_laps(spark, root), landed_results(spark, root)
+        merge_season(warehouse.laps, keyed_laps(laps), LAP_KEY, year)
+        merge_season(warehouse.results, keyed_results(results), RESULT_KEY, year)
         ms = Models(warehouse.laps.read(), warehouse.results.read())
         store = ModelStore(spark, f"{folder}/models")
         built: dict[str, DataFrame] = {}
@@ -239,13 +267,33 @@ def refresh_in(spark: SparkSession, root: str, folder: str, year: int) -> list:
     return [(m, c, k, failures[(m, c, k)]) for m, c, k in CHECKS]
 
 
-def refresh_season(spark: SparkSession, root: str, year: int | None = None, warehouse: str | None = None) -> DataFrame:
+def refresh_season(spark: SparkSession, root: str, year: int | None = None, warehouse: str | None = None,
+                   trial: bool = False) -> DataFrame:
     """Load one season (the latest by default), rebuild the models, run the 25
     key checks and report them.
 
     ``warehouse`` names the folder of the raw tables and models, which keeps
     the seasons of earlier runs; without it the run starts an empty one.
+    ``trial`` stops at the season's first non-testing event.
     """
     year = latest_season(spark, root) if year is None else year
-    rows = refresh_in(spark, root, warehouse or fresh_dir(spark, "refresh"), year)
+    rows = refresh_in(spark, root, warehouse or fresh_dir(spark, "refresh"), year, trial)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def landed_years(spark: SparkSession, root: str) -> list[int]:
+    """Seasons with landed laps or results, in order."""
+    years = landed_laps(spark, root).select("year").union(landed_results(spark, root).select("year")).distinct()
+    return sorted(r["year"] for r in years.collect())
+
+
+def backfill_warehouse(spark: SparkSession, root: str, warehouse: str | None = None, trial: bool = False) -> DataFrame:
+    """Refresh every landed season in turn in one warehouse, and report the key checks after each.
+
+    Each season joins those loaded before it, by this run or earlier ones. A run
+    that stopped is taken up by running it again: seasons it has loaded are not
+    loaded twice. ``warehouse`` and ``trial`` are those of ``refresh_season``.
+    """
+    folder = warehouse or fresh_dir(spark, "backfill")
+    rows = [(year, *row) for year in landed_years(spark, root) for row in refresh_in(spark, root, folder, year, trial)]
+    return spark.createDataFrame(rows, StructType([StructField("loaded_year", LongType(), False), *REPORT_SCHEMA.fields]))

@@ -4,7 +4,7 @@ WITH per_entry AS (
         string_agg(coalesce(compound, '?'), '-' ORDER BY stint_nr) AS strategy,
         count(*) - 1 AS stops
     FROM stint_summary
-    WHERE stint_nr IS NOT NULL
+    WHERE stint_nr IS NOT NULL AND driver_number IS NOT NULL
     GROUP BY year, event_id_within_year, driver_number
 ),
 finish AS (

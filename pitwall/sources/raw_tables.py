@@ -1,16 +1,13 @@
 """Append-only raw tables with a ledger of committed loads.
 
 A raw table is a Parquet folder partitioned by ``year`` and, below it, by
-``load_id``: every load writes only its own partitions. After the data is
-committed, the load appends one row per season it touched to the table's
-``_ledger`` folder. Readers see only the (season, load) partitions in the
-ledger, so a load that stopped half way is invisible, whatever seasons its
-partial files landed in; running it again with the same load id
-replaces its partitions whole (dynamic partition overwrite), so a restarted
-load is applied exactly once. A load also lists the landed files it read in
-``_files``, so a later one knows which are new, and a stream names its
-micro-batch in the ledger, apart from the load ids that all loads share. Loads happen per run, not per file, so the
-number of partitions grows with the number of runs, not with the data.
+``load_id``, a name that every attempt at a load draws anew. An attempt first
+writes its rows to its own partitions, then lists the landed files it read in
+``_files``, and last appends one row per season it covers to ``_ledger``.
+Readers follow the ledger alone, so what an attempt that stopped half way left
+behind is never read, whatever runs next: its name does not come again. A stream
+also names its micro-batch in the ledger. Loads happen per run, not per file, so
+the number of partitions grows with the number of runs, not with the data.
 
 Merges never update or delete: a load inserts the rows whose id is not yet
 stored for their race, and rows without an id every time.
@@ -18,6 +15,8 @@ stored for their race, and rows without an id every time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -31,10 +30,10 @@ FILES_SCHEMA = StructType([
     StructField("year", LongType(), True),
     StructField("event_id", LongType(), True),
     StructField("landed_at", TimestampType(), True),
-    StructField("load_id", LongType(), False),
+    StructField("load_id", StringType(), False),
 ])
 LEDGER_SCHEMA = StructType([
-    StructField("load_id", LongType(), False),
+    StructField("load_id", StringType(), False),
     StructField("year", LongType(), True),
     StructField("source_until", TimestampType(), True),
     StructField("row_count", LongType(), True),
@@ -54,7 +53,7 @@ class RawTable:
         self.has_key = has_key
         self.add_id = add_id
         self.columns = [n for n, _ in fields]
-        self.schema = struct(list(fields) + [("load_id", LongType())])
+        self.schema = struct(list(fields) + [("load_id", StringType())])
 
     @property
     def ledger_path(self) -> str:
@@ -81,15 +80,6 @@ class RawTable:
         done = self.ledger().select("year", "load_id").distinct()
         return data.join(done, ["year", "load_id"], "left_semi").select(*self.columns)
 
-    def next_load_id(self) -> int:
-        """The id the next load takes: one more than the last committed load.
-
-        A load that stopped before committing left no ledger row, so running
-        it again takes the same id and replaces its partial partitions.
-        """
-        last = self.ledger().agg(F.max("load_id")).first()[0]
-        return (last or 0) + 1
-
     def loaded_files(self) -> DataFrame:
         """Landed files (year, event_id, landed_at) that committed loads have read."""
         done = self.ledger().select("load_id").distinct()
@@ -100,33 +90,42 @@ class RawTable:
         """Whether the stream's micro-batch of that name is committed."""
         return not self.ledger().where(F.col("batch") == batch).isEmpty()
 
-    def write_load(self, rows: DataFrame, load_id: int, covered: dict, files: DataFrame, batch: str | None = None) -> int:
-        """Store one load's rows and commit it in the ledger.
+    def write_rows(self, rows: DataFrame, load_id: str) -> None:
+        """Store rows under the attempt's own partitions, which no reader sees yet."""
+        staged = rows.select(*self.columns).withColumn("load_id", F.lit(load_id))
+        (staged.hint("rebalance", "year", "event_id").sortWithinPartitions("year", "event_id")
+         .write.mode("append").partitionBy("year", "load_id").parquet(self.path))
 
-        ``covered`` maps each season the load is responsible for to the latest
-        landing time it covers; each gets a ledger row, even with no new rows.
-        ``files`` are the landed files it read, ``batch`` the name of a
-        stream's micro-batch.
-        """
-        # The rows were found by reading this table's committed partitions; the
-        # write replaces only this load's own (season, load) partitions, which
-        # readers ignore until the ledger row below exists.
-        staged = rows.select(*self.columns).withColumn("load_id", F.lit(load_id).cast("long"))
-        clustered = staged.hint("rebalance", "year", "event_id").sortWithinPartitions("year", "event_id")
-        (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "load_id").parquet(self.path))
+    def write_files(self, files: DataFrame, load_id: str) -> None:
+        """List the landed files that the attempt has read."""
+        (files.select("year", "event_id", "landed_at").distinct().withColumn("load_id", F.lit(load_id))
+         .write.mode("append").parquet(self.files_path))
+
+    def commit(self, load_id: str, covered: dict, batch: str | None = None) -> int:
+        """Enter the attempt in the ledger, in one file, and return its rows."""
         written = {
             r["year"]: r["n"] for r in
             self.spark.read.schema(self.schema).parquet(self.path)
             .where(F.col("load_id") == load_id).groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()
         }
-        (files.select("year", "event_id", "landed_at").distinct().withColumn("load_id", F.lit(load_id).cast("long"))
-         .write.mode("append").parquet(self.files_path))
         entries = [(load_id, y, until, written.get(y, 0), batch) for y, until in sorted(covered.items())]
         self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.ledger_path)
         return sum(written.values())
 
+    def write_load(self, rows: DataFrame, covered: dict, files: DataFrame, batch: str | None = None) -> int:
+        """Store one load's rows and commit it in the ledger.
+
+        ``covered`` maps each season the load is responsible for to the latest
+        landing time it covers; each gets a ledger row, even with no new rows.
+        ``files`` are the landed files it read, ``batch`` the name of a
+        stream's micro-batch.
+        """
+        load_id = uuid.uuid4().hex
+        self.write_rows(rows, load_id)
+        self.write_files(files, load_id)
+        return self.commit(load_id, covered, batch)
+
 
 def lap_table(spark: SparkSession, path: str) -> RawTable:
     return RawTable(spark, path, RAW_LAP_FIELDS, "lap_id", "laps_raw", lap_key_present, with_lap_id)

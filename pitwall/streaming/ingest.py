@@ -7,7 +7,7 @@ if applied in ascending landing time), ids already stored for their race are
 dropped, and keyless rows go in once per arrival. Each micro-batch is one load
 of the raw table, named in its ledger by checkpoint and batch id: a batch that
 was committed there is skipped when the stream delivers it again after a
-restart, and one that stopped half way is rewritten whole. Together with the
+restart, and one that stopped half way is written again. Together with the
 stream's checkpoint, every arrival is stored exactly once.
 
 A stateful streaming operator is not needed: the stored table itself is the
@@ -41,7 +41,7 @@ def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], name: str)
     # pruned to those season partitions before the anti join.
     stored = table.read().where(F.col("year").isin(list(covered)))
     fresh = new_rows(arrivals, stored, id_col)
-    table.write_load(fresh, table.next_load_id(), covered, batch, name)
+    table.write_load(fresh, covered, batch, name)
 
 
 def ingest_stream(spark: SparkSession, source: str, schema, prepare, table: RawTable,

@@ -103,3 +103,29 @@ def test_file_that_becomes_visible_late_is_loaded(spark, mid_dir):
     stored = {r[0] for r in table.read().select("event_id").distinct().collect()}
     assert stored == {one, two}
     assert loads.merge_season(table, both, loads.LAP_KEY, year) == 0
+
+
+@pytest.mark.parametrize("step", ["write_rows", "write_files", "commit"])
+@pytest.mark.parametrize("after", [False, True], ids=["before", "after"])
+def test_interrupted_season_is_loaded_later(spark, small_dir, monkeypatch, step, after):
+    from pitwall.sources.landing import landed_laps
+    from pitwall.sources.raw_tables import RawTable, lap_table
+    from pitwall.sources.storage import fresh_dir
+    laps = loads.keyed_laps(landed_laps(spark, small_dir))
+    years = sorted(r[0] for r in laps.select("year").distinct().collect())[-2:]
+    whole = lap_table(spark, f"{fresh_dir(spark, 'whole')}/laps_raw").ensure()
+    expected = [loads.merge_season(whole, laps, loads.LAP_KEY, year) for year in years]
+    table, done = lap_table(spark, f"{fresh_dir(spark, 'stopped')}/laps_raw").ensure(), getattr(RawTable, step)
+
+    def stopped(*args):
+        if after:
+            done(*args)
+        raise loads.Interrupted(step)
+    with monkeypatch.context() as patch:
+        patch.setattr(RawTable, step, stopped)
+        with pytest.raises(loads.Interrupted):
+            loads.merge_season(table, laps, loads.LAP_KEY, years[0])
+    assert loads.merge_season(table, laps, loads.LAP_KEY, years[1]) == expected[1]
+    again = loads.merge_season(table, laps, loads.LAP_KEY, years[0])
+    assert again == (0 if step == "commit" and after else expected[0])
+    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(whole.read()))

@@ -145,3 +145,50 @@ def test_warehouse_keeps_seasons_and_refuses_a_second_run(spark, small_dir):
             publish.refresh_season(spark, small_dir, year=2023, warehouse=folder)
     with publish.single_run(spark, folder):
         pass
+
+
+def test_a_live_run_is_never_too_old(spark, small_dir):
+    import time
+    folder = fresh_dir(spark, "lock-test")
+    with publish.single_run(spark, folder, expires_seconds=2):
+        time.sleep(4)
+        with pytest.raises(publish.RunInProgress):
+            with publish.single_run(spark, folder, expires_seconds=2):
+                pass
+
+
+def test_a_crashed_run_holds_the_folder_for_a_while(spark):
+    import time
+    folder = fresh_dir(spark, "lock-test")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_runs/1")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+    with pytest.raises(publish.RunInProgress):
+        with publish.single_run(spark, folder, expires_seconds=60):
+            pass
+    time.sleep(2)
+    with publish.single_run(spark, folder, expires_seconds=1):
+        pass
+
+
+def test_backfill_ends_like_one_report_over_all_seasons(spark, small_dir):
+    folder = fresh_dir(spark, "backfill-test")
+    rows = publish.backfill_warehouse(spark, small_dir, warehouse=folder).collect()
+    years = publish.landed_years(spark, small_dir)
+    assert [r.loaded_year for r in rows] == [y for y in years for _ in CHECKS]
+    whole = {tuple(r)[:3]: r.failures for r in quality_report(spark, small_dir).collect()}
+    last = {tuple(r)[1:4]: r.failures for r in rows if r.loaded_year == years[-1]}
+    assert last.keys() == whole.keys()
+    assert all(n is None or n == whole[check] for check, n in last.items())
+    laps = loads.Warehouse(spark, f"{folder}/raw").laps
+    before = laps.read().where("lap_id IS NOT NULL").count()
+    publish.refresh_season(spark, small_dir, year=years[0], warehouse=folder)
+    assert laps.read().where("lap_id IS NOT NULL").count() == before
+
+
+def test_trial_refresh_loads_one_race(spark, small_dir):
+    folder = fresh_dir(spark, "trial-test")
+    publish.refresh_season(spark, small_dir, warehouse=folder, trial=True)
+    races = loads.Warehouse(spark, f"{folder}/raw").laps.read().select("year", "event_id").distinct().collect()
+    year = loads.latest_season(spark, small_dir)
+    assert [tuple(r) for r in races] in ([], [(year, loads.first_race(loads.calendar(spark, small_dir), year))])
