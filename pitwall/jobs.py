@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pitwall.plans import analysis, audits, loads, models, prediction, publish, quality, stops
+from pitwall.plans import (
+    analysis, audits, circuits, field, loads, models, prediction, publish, quality, stops, teams, tyre_fits, value_checks,
+)
 from pitwall.sources import landing
 from pitwall.streaming import ingest
 
@@ -34,6 +36,16 @@ JOBS = {
     "stream_landed_results": ingest.stream_landed_results,
     "points_finish_model": prediction.points_finish_model,
     "lap_time_model": prediction.lap_time_model,
+    "place_changes_by_cause": field.place_changes_by_cause,
+    "laps_in_traffic": field.laps_in_traffic,
+    "neutralised_periods": field.neutralised_periods,
+    "time_lost_to_winner": field.time_lost_to_winner,
+    "stint_tyre_cliffs": tyre_fits.stint_tyre_cliffs,
+    "best_stop_plan": tyre_fits.best_stop_plan,
+    "team_identities": teams.team_identities,
+    "driver_ratings": teams.driver_ratings,
+    "circuit_report": circuits.circuit_report,
+    "value_quality_report": value_checks.value_quality_report,
     "undercut_gain": stops.undercut_gain,
     "safety_car_stop_savings": stops.safety_car_stop_savings,
     **{name: getattr(analysis, name) for name in (

@@ -26,11 +26,11 @@ def _car(laps: DataFrame) -> list[str]:
     return RACE + ["driver_number"] + ([ENTRY_CAR] if ENTRY_CAR in laps.columns else [])
 
 
-def single_laps(stg_laps: DataFrame) -> DataFrame:
+def single_laps(stg_laps: DataFrame, measures: list[str] = _MEASURES) -> DataFrame:
     """One row per car and lap number: the smallest non-NULL value of each
-    measure among repeats. Laps without a car number are left out."""
+    of ``measures`` among repeats. Laps without a car number are left out."""
     return (stg_laps.where(F.col("driver_number").isNotNull()).groupBy(*_car(stg_laps), "lap_number")
-            .agg(*[F.min(c).alias(c) for c in _MEASURES]))
+            .agg(*[F.min(c).alias(c) for c in measures]))
 
 
 def _on_lap(laps: DataFrame, column: str, offset: int) -> Column:
