@@ -71,10 +71,6 @@ def utc_epoch_seconds(c: Column) -> Column:
     return F.unix_micros(c).cast("double") / 1e6
 
 
-# ISO text of a wall-clock time with six fraction digits and a literal Z.
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
-
 def duration_seconds(c: Column) -> Column:
     """A day-time interval as fractional seconds (through a decimal, which
     keeps the microseconds an integer cast would drop)."""
@@ -86,9 +82,14 @@ def nanoseconds_to_seconds(c: Column) -> Column:
     return c.cast("double") / F.lit(1e9)
 
 
-def iso_timestamp(c: Column, with_zone: bool, session_zone: str = "UTC") -> Column:
-    """ISO text of a timestamp. A timestamp without zone is written as its
-    wall-clock time; one with zone is written in UTC, whatever the session zone."""
+def iso_timestamp(c: Column, with_zone: bool) -> Column:
+    """ISO text of a timestamp, with six fraction digits and a 'Z'.
+
+    A timestamp without zone is written as its wall-clock time, one with zone in
+    UTC. Neither passes through the session's zone, where some hours do not exist.
+    """
     if with_zone:
-        return F.date_format(F.to_utc_timestamp(c, session_zone), ISO_FORMAT)
-    return F.date_format(c, ISO_FORMAT)
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+        c = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    text = c.cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"), F.lit("Z"))

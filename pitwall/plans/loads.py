@@ -85,6 +85,22 @@ def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -
     return merge_seasons(table, keyed, key, [year])
 
 
+def load_files(table: RawTable, keyed: DataFrame) -> int:
+    """Load landed rows that hold one file of each race, all at once; returns the rows inserted.
+
+    Files that earlier loads have read are left out. Of the others, every row
+    with a new id and every keyless row goes in once.
+    """
+    file = ["year", "event_id", "landed_at"]
+    rows = keyed.join(table.loaded_files(), file, "left_anti")
+    files = rows.select(*file).distinct().checkpoint()
+    covered = {r["year"]: r["until"] for r in files.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
+    if not covered:
+        return 0
+    fresh = new_rows(table.add_id(rows).withColumn("loaded_at", F.col("landed_at")), table.read(), table.id_col)
+    return table.write_load(fresh, covered, files)
+
+
 class Warehouse:
     """The two raw tables below one folder."""
 

@@ -154,7 +154,6 @@ def normalize_temporal(df: DataFrame, nanosecond_columns: tuple[str, ...] = (),
     ``nanosecond_columns``. Columns named in ``keep`` and those of other types
     pass unchanged, in order, in one projection.
     """
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
@@ -167,7 +166,7 @@ def normalize_temporal(df: DataFrame, nanosecond_columns: tuple[str, ...] = (),
         elif isinstance(field.dataType, TimestampNTZType):
             c = iso_timestamp(c, with_zone=False)
         elif isinstance(field.dataType, TimestampType):
-            c = iso_timestamp(c, with_zone=True, session_zone=zone)
+            c = iso_timestamp(c, with_zone=True)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 

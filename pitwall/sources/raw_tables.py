@@ -74,10 +74,16 @@ class RawTable:
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
-    def read(self) -> DataFrame:
-        """Rows of committed loads, in the table's column order."""
+    def loads(self) -> list[str]:
+        """Names of the committed loads."""
+        return [r["load_id"] for r in self.ledger().select("load_id").distinct().collect()]
+
+    def read(self, loads: list[str] | None = None) -> DataFrame:
+        """Rows of committed loads, all by default, in the table's column order."""
         data = self.spark.read.schema(self.schema).parquet(self.path)
         done = self.ledger().select("year", "load_id").distinct()
+        if loads is not None:
+            data = data.where(F.col("load_id").isin(loads))
         return data.join(done, ["year", "load_id"], "left_semi").select(*self.columns)
 
     def loaded_files(self) -> DataFrame:
