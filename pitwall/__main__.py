@@ -18,7 +18,7 @@ if __package__ in (None, ""):
 
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pitwall.jobs import JOBS, SEASON_JOBS, WAREHOUSE_JOBS
+from pitwall.jobs import JOBS, SEASON_JOBS, TRIAL_JOBS, WAREHOUSE_JOBS
 
 
 def parse(argv=None) -> argparse.Namespace:
@@ -26,8 +26,8 @@ def parse(argv=None) -> argparse.Namespace:
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("landing", help="landing root holding lap_timing, race_results and race_calendar")
     p.add_argument("--year", type=int, help="season, for jobs that take one")
-    p.add_argument("--warehouse", help="folder that refresh_season and backfill_warehouse keep their tables in from run to run")
-    p.add_argument("--trial", action="store_true", help="load only the first race of a season (same jobs)")
+    p.add_argument("--warehouse", help="folder that a job keeps its tables in from run to run")
+    p.add_argument("--trial", action="store_true", help="load only the first race of each season")
     p.add_argument("--out", help="write the result here as Parquet")
     p.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     return p.parse_args(argv)
@@ -38,10 +38,11 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"pitwall-{args.job}").getOrCreate()
     job = JOBS[args.job]
     options = {"year": args.year} if args.job in SEASON_JOBS and args.year is not None else {}
-    if args.warehouse or args.trial:
-        if args.job not in WAREHOUSE_JOBS:
-            raise SystemExit("only refresh_season and backfill_warehouse take --warehouse and --trial")
-        options.update(warehouse=args.warehouse, trial=args.trial)
+    for name, jobs in (("warehouse", WAREHOUSE_JOBS), ("trial", TRIAL_JOBS)):
+        if getattr(args, name):
+            if args.job not in jobs:
+                raise SystemExit(f"only {', '.join(sorted(jobs))} take --{name}")
+            options[name] = getattr(args, name)
     df = job(spark, args.landing, **options)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pitwall.plans import (
-    analysis, audits, circuits, field, loads, models, prediction, publish, quality, stops, teams, tyre_fits, value_checks,
+    analysis, audits, circuits, field, incremental, loads, models, prediction, publish, quality, stops, teams, tyre_fits, value_checks,
 )
 from pitwall.sources import landing
 from pitwall.streaming import ingest
@@ -23,6 +23,7 @@ JOBS = {
     "quality_report": quality.quality_report,
     "refresh_season": publish.refresh_season,
     "backfill_warehouse": publish.backfill_warehouse,
+    "incremental_refresh": incremental.incremental_refresh,
     "publish_models": publish.publish_models,
     "rebuild_season_models": publish.rebuild_season_models,
     "load_season_laps": loads.load_season_laps,
@@ -67,4 +68,6 @@ JOBS = {
 SEASON_JOBS = {"refresh_season", "rebuild_season_models", "load_season_laps", "load_season_results",
                "trial_first_race"}
 # Jobs that can add to a lasting warehouse.
-WAREHOUSE_JOBS = {"refresh_season", "backfill_warehouse"}
+WAREHOUSE_JOBS = {"refresh_season", "backfill_warehouse", "incremental_refresh"}
+# Of these, jobs that can stop at a season's first race.
+TRIAL_JOBS = {"refresh_season", "backfill_warehouse"}
