@@ -8,16 +8,16 @@ close, the answer is marked as uncertain.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"\P{L}+")
 _BLOCK = 2048  # bytes encoded at a time, so the dictionary counts through the whole of a long text
 _LEVEL = 3
 
@@ -29,24 +29,25 @@ def _letters(text: str) -> bytes:
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = 64,
                      sample_chars: int = 2000) -> dict[str, bytes]:
-    """Dictionary text for each language: the beginnings of ``sample_texts`` of its texts.
+    """Dictionary text for each language: passages of ``sample_texts`` of its texts.
 
-    The beginnings are drawn by hash, so every run takes the same ones, and
-    copies count as one, lest a dictionary repeat a single text. At most
+    Texts, and where in a text its passage begins, are drawn by hash, so every
+    run takes the same ones, and copies count as one, lest a dictionary repeat a single text. At most
     ``sample_texts * sample_chars`` characters a language reach the caller.
     Rows without text or language are left out.
     """
     text = F.col(text_col)
-    starts = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
-              .select(F.col(lang_col).alias("lang"), F.substring(text, 1, sample_chars).alias("start"))
-              .withColumn("draw", F.xxhash64("start")))
-    lowest = (starts.select("lang", "draw").distinct()
+    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1) + 1
+    passages = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
+              .select(F.col(lang_col).alias("lang"), F.substring(text, place.cast("int"), F.lit(sample_chars)).alias("passage"))
+              .withColumn("draw", F.xxhash64("passage")))
+    lowest = (passages.select("lang", "draw").distinct()
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
               .where(F.col("rank") <= sample_texts))
-    drawn = starts.join(F.broadcast(lowest), ["lang", "draw"]).groupBy("lang", "rank").agg(F.min("start").alias("start"))
+    drawn = passages.join(F.broadcast(lowest), ["lang", "draw"]).groupBy("lang", "rank").agg(F.min("passage").alias("passage"))
     samples: dict[str, list[bytes]] = {}
     for row in drawn.orderBy("lang", "rank").collect():
-        samples.setdefault(row.lang, []).append(_letters(row.start))
+        samples.setdefault(row.lang, []).append(_letters(row.passage))
     return {lang: b" ".join(texts) for lang, texts in samples.items()}
 
 
@@ -88,8 +89,10 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], id_col: str =
             found = pd.DataFrame([classifier.classify(t) for t in batch["text"]], columns=["lang_pred", "score"])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": found["lang_pred"].astype(object),
                                 "score": found["score"].astype(float), "certain": found["score"] >= min_margin})
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(classify, "doc_id long, lang_pred string, score double, certain boolean"))
+    # Beside a null, pandas would turn long ids into floats, so they pass as text.
+    found = (docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
+             .mapInPandas(classify, "doc_id string, lang_pred string, score double, certain boolean"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -103,10 +103,10 @@ def _settle(rows: DataFrame, level: int) -> DataFrame:
         rng = np.random.default_rng(zlib.crc32(f"{level} {key[1]} {key[0]}".encode("utf-8", "replace")))
         finish = _flight_and_landing if block["blocks"].iloc[0] == 1 else flight
         chances = finish(block["size"].to_numpy(np.float64), block["chance"].to_numpy(np.float64), rng)
-        return block.assign(chance=chances)[["id", "source", "size", "chance"]]
+        return block.assign(chance=chances)[["id", "known", "source", "size", "chance"]]
 
     return (rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(level)), "blocks"))
-            .groupBy("source", "block").applyInPandas(move, "id long, source string, size long, chance double"))
+            .groupBy("source", "block").applyInPandas(move, "id long, known boolean, source string, size long, chance double"))
 
 
 def _with_source(rows: DataFrame, schema: str, values: dict) -> DataFrame:
@@ -127,7 +127,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     entry of the mix, not of the data.
     """
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), words.alias("size")).checkpoint()
+    own_id = F.col(id_col).cast("long")  # a null beside it would turn long ids into floats in pandas
+    rows = docs.select(F.coalesce(own_id, F.lit(0)).alias("id"), own_id.isNotNull().alias("known"), F.col(source_col).alias("source"), words.alias("size")).checkpoint()
     totals = {r.source: r for r in rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()}
     sizes = {s: r["size"] for s, r in totals.items()}
     targets = target_sizes(sizes, cycled_weights(list(sizes), weights), share, most)
@@ -146,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
         waiting, counts, level = moved.where(fractional), {s: 2 * n for s, n in blocks.items()}, level + 1
     plan = {s: (sizes[s], float(targets[s]), whole[s]) for s in sizes}
     decided = _with_source(reduce(DataFrame.union, settled), "source_size long, target double, whole int", plan)
-    return decided.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target",
+    return decided.select(F.when(F.col("known"), F.col("id")).alias("doc_id"), "source", "size", "source_size", "target",
                           (F.col("whole") + F.round("chance")).cast("int").alias("copies"))
 
 

@@ -63,8 +63,12 @@ def with_fingerprint(texts: DataFrame, text: Column, name: str, words: int = 2,
     texts = texts.withColumn(keys, F.transform(sorted_keys, _key))
 
     def number(x: Column, i: Column) -> Column:
-        repeat = (i > 0) & (F.get(keys, i - 1) == _key(x))
-        earlier = F.when(repeat, i + 1 - F.array_position(keys, _key(x))).otherwise(F.lit(0).cast("long"))
+        def same(back: Column) -> Column:
+            return F.get(keys, i - back) == _key(x)
+        # Equal keys stand together, so how many come before is found by halving steps.
+        steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(_POSITION_BITS))])
+        many = F.aggregate(steps, F.lit(0), lambda back, step: F.when(same(back + step), back + step).otherwise(back))
+        earlier = F.when(same(F.lit(2)), many).when(same(F.lit(1)), 1).otherwise(0).cast("long")
         return _pack(F.xxhash64(_key(x), earlier), _position(x))
 
     texts = texts.withColumn(numbered, F.sort_array(F.transform(sorted_keys, number))).drop(sorted_keys, keys)

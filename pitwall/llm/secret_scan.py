@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,13 +53,29 @@ def load_vocabulary(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+def _merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def random_strings(text: str, known: list[Span], vocabulary: tiktoken.Encoding, max_chars_per_token: float) -> list[Span]:
     """Strings of letters and digits with few characters per token, apart from ``known`` spans."""
-    found = []
+    found, (starts, ends) = [], _merged(known)
+
+    def is_known(start: int, end: int) -> bool:
+        following = bisect_right(ends, start)  # the first stretch that ends later
+        return following < len(starts) and starts[following] < end
     for m in _CANDIDATE.finditer(text):
         string = m.group()
         if (_MIXED.match(string) and not _DIGEST.fullmatch(string) and not _IDENTIFIER.fullmatch(string)
-                and not any(start < m.end() and m.start() < end for _, start, end in known)
+                and not is_known(*m.span())
                 and len(string) <= max_chars_per_token * len(vocabulary.encode_ordinary(string))):
             found.append(("random", *m.span()))
     return found
@@ -87,8 +104,10 @@ def scan_secrets(docs: DataFrame, vocabulary_file: str | None = None, id_col: st
                 spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
                 rows.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": rows})
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>"))
+    # Beside a null, pandas would turn long ids into floats, so they pass as text.
+    found = (docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
+             .mapInPandas(scan, "doc_id string, spans array<struct<kind: string, start: long, end: long>>"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def corpus_secrets(spark: SparkSession, root: str) -> DataFrame:

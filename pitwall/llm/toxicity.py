@@ -4,7 +4,7 @@ Disguised words (1d10t, s t u p i d, looooser) are treated as plain words sent
 through a noisy channel. Each character of a suspicious string may stand for
 itself, for a letter it imitates, or for nothing; the Viterbi algorithm finds
 the reading that a character language model of the corpus likes best. The
-restored text is then scored by words and word stems learned from labels.
+restored text is then scored by words and word beginnings learned from labels.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ _CLASSES = 28  # no letter, a to z, any other letter
 _TRIPLES = _CLASSES**3
 _SUSPICIOUS = re.compile(
     r"(?<![^\W_])(?:[a-z0-9@$!|+][ .*_-]){3,}[a-z0-9@$!|+](?![^\W_])"     # letters set apart
-    r"|[a-z]*[0-9@$!|+]+[a-z][a-z0-9@$!|+]*"                              # lookalikes before a letter
-    r"|[a-z]*([a-z])\1\1[a-z]*", re.ASCII)                                # a letter three times and more
+    r"|(?<![a-z0-9@$!|+])(?:"
+    r"[a-z]*+[0-9@$!|+]++[a-z][a-z0-9@$!|+]*+"                            # lookalikes before a letter
+    r"|[a-z]*([a-z])\1\1[a-z]*+)", re.ASCII)                              # a letter three times and more
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM = 5
+_BEGINNINGS = range(5, 9)  # letters of a word that can be a term, so that forms of one word count together
 _CHANNEL = {"same": 0.0, "lookalike": -1.0, "kept": -8.0, "dropped": -1.0}  # log chances of what a character does
 
 
@@ -94,46 +95,52 @@ class Restorer:
 
     def _decode(self, string: str) -> str:
         apart = len(string) > 2 and string[1] in " .*_-"
-        paths = {(0, 0): (0.0, "")}  # the best reading for each last two letter classes
+        paths = {(0, 0): (0.0, None)}  # the best reading for each last two letter classes, as a chain of characters
         for k in range(len(string)):
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (x, y), (score, read) in paths.items():
                 for char, chance in self._readings(string, k, apart):
                     z = ord(char) - 96 if "a" <= char <= "z" else 0
                     state = (y, z) if char else (x, y)
                     total = score + chance + (self.model[x][y][z] if char else 0.0)
                     if state not in following or total > following[state][0]:
-                        following[state] = (total, read + char)
+                        following[state] = (total, (read, char) if char else read)
             paths = following
-        return max((score + self.model[x][y][0], read) for (x, y), (score, read) in paths.items())[1]
+        last, found = max(paths, key=lambda state: paths[state][0] + self.model[state[0]][state[1]][0]), []
+        read = paths[last][1]
+        while read:
+            read, char = read
+            found.append(char)
+        return "".join(reversed(found))
 
 
-def _stem(word: str) -> str:
-    return word[:_STEM] + "-"
+def _forms(word: str) -> list[str]:
+    """The terms that a word can count for: itself, and its beginnings with a hyphen."""
+    return [word, *[word[:k] + "-" for k in _BEGINNINGS if k < len(word)]]
 
 
 def features(restored: str) -> set[str]:
-    """Distinct words, and the stems (with a hyphen) of longer ones."""
-    words = set(_WORD.findall(restored))
-    return words | {_stem(w) for w in words if len(w) > _STEM}
+    """All terms that a text's distinct words count for."""
+    return {term for word in set(_WORD.findall(restored)) for term in _forms(word)}
 
 
 def toxicity(restored: str, terms: dict[str, float]) -> float:
-    """The mean weight of the two most toxic distinct words, each by itself or its stem.
+    """The mean weight of the two most toxic distinct words, each by itself or a beginning of it.
 
     Two words keep one chance likeness from deciding.
     """
-    weights = (max(terms.get(w, 0.0), terms.get(_stem(w), 0.0)) for w in set(_WORD.findall(restored)))
+    weights = (max(terms.get(term, 0.0) for term in _forms(w)) for w in set(_WORD.findall(restored)))
     return sum(nlargest(2, weights)) / 2
 
 
 def learn_terms(docs: DataFrame, labels: DataFrame, triples: np.ndarray, sample_rows: int = 20_000,
-                certainty: float = 3.3) -> dict[str, float]:
+                certainty: float = 3.3, toxic_share: float = 0.8) -> dict[str, float]:
     """Terms that mark toxic texts, with a low estimate of how often they do.
 
     ``labels`` says for a ``doc_id`` whether it is ``toxic`` (0 or 1). The
     estimate is the lower end of a Wilson interval of ``certainty`` standard
-    deviations, so a term needs several texts to count. Near copies, found by their
+    deviations, so a term needs several texts to count; one that is toxic in
+    less than ``toxic_share`` of its texts is none. Near copies, found by their
     full shingle sets, count as one: a family of them would make every rare
     word of a toxic text look toxic.
     About ``sample_rows`` labels, drawn by hash, are used, which also bounds
@@ -159,7 +166,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, triples: np.ndarray, sample_
     n, share, z2 = F.col("docs"), F.col("toxic") / F.col("docs"), certainty**2
     low = (share + z2 / (2 * n) - certainty * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
     terms = (texts.mapInPandas(count, "term string, docs long, toxic long").groupBy("term")
-             .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where("toxic > 1")
+             .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where((F.col("toxic") > 1) & (share >= toxic_share))
              .select("term", low.alias("weight")).where("weight > 0.2"))
     return {row.term: row.weight for row in terms.collect()}
 
