@@ -46,9 +46,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with how often each is taken in ``copies``."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id")
+    """The documents of the mix, with how often each is taken in ``copies``, which replaces a column of that name.
+
+    A row without an id goes by its text. Rows that repeat an id are taken equally often.
+    """
+    keyed = docs.drop("copies").withColumn("_mixed", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = mix_sources(keyed, id_col="_mixed").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("copies"))
+    return keyed.join(taken.where("copies > 0"), "_mixed").drop("_mixed")
 
 
 STAGES = [
