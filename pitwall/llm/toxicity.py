@@ -32,6 +32,7 @@ _SUSPICIOUS = re.compile(
     r"|(?<![a-z0-9@$!|+])(?:"
     r"[a-z]*+[0-9@$!|+]++[a-z][a-z0-9@$!|+]*+"                            # lookalikes before a letter
     r"|[a-z]*([a-z])\1\1[a-z]*+)", re.ASCII)                              # a letter three times and more
+_HELD_TERMS = 100_000  # that a task counts before it passes them on
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(5, 9)  # letters of a word that can be a term, so that forms of one word count together
 _CHANNEL = {"same": 0.0, "lookalike": -1.0, "kept": -8.0, "dropped": -1.0}  # log chances of what a character does
@@ -155,13 +156,20 @@ def learn_terms(docs: DataFrame, labels: DataFrame, triples: np.ndarray, sample_
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer, seen, toxic = Restorer(triples), Counter(), Counter()
+
+        def counted() -> pd.DataFrame:
+            return pd.DataFrame({"term": list(seen), "docs": list(seen.values()), "toxic": [toxic[t] for t in seen]})
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"], strict=True):
                 found = features(restorer.restore(text))
                 seen.update(found)
                 if label:
                     toxic.update(found)
-        yield pd.DataFrame({"term": list(seen), "docs": list(seen.values()), "toxic": [toxic[t] for t in seen]})
+                if len(seen) > _HELD_TERMS:
+                    yield counted()
+                    seen.clear()
+                    toxic.clear()
+        yield counted()
 
     n, share, z2 = F.col("docs"), F.col("toxic") / F.col("docs"), certainty**2
     low = (share + z2 / (2 * n) - certainty * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
