@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 _WHITE = b" \t\n\v\f\r"
 _SEGMENT = 1 << 16  # bits of a filter that travel as one row
+_HELD_LINES = 1 << 18  # distinct lines that a task holds before it passes them on
+_LINE_BITS = 4  # of a filter for each line of the corpus; then under 1 % of unique lines look repeated
 
 
 def _digests(text: str | None, min_chars: int) -> list[bytes | None]:
@@ -36,25 +38,36 @@ def _positions(digests: list[bytes], bits: int) -> np.ndarray:
     return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2) % np.uint64(bits)
 
 
-def _bits_set(whole: np.ndarray, segments: np.ndarray) -> list[bytes]:
-    """Where bits are set in each of the segments, as 16-bit numbers."""
-    parts = whole.reshape(-1, _SEGMENT)
-    return [np.flatnonzero(parts[k]).astype(np.uint16).tobytes() for k in segments]
+def _by_segment(digests: set[bytes], bits: int) -> dict[int, bytes]:
+    """For each segment with bits of these digests, where they are set, as sorted 16-bit numbers."""
+    at = np.unique(_positions(list(digests), bits)).astype(np.int64)
+    segments = np.split(at, np.flatnonzero(np.diff(at // _SEGMENT)) + 1) if len(at) else []
+    return {int(part[0]) // _SEGMENT: (part % _SEGMENT).astype(np.uint16).tobytes() for part in segments}
 
 
 def _filter_parts(docs: DataFrame, bits: int, min_chars: int) -> DataFrame:
-    """Each task's own two filters, cut into the segments that have bits set."""
+    """What each task adds to the two filters, as the bits set in their segments.
+
+    A task passes on what it has seen after every ``_HELD_LINES`` lines, so it
+    never holds a whole filter.
+    """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once: set[bytes] = set()
+        twice: set[bytes] = set()
+
+        def seen() -> pd.DataFrame:
+            one, two = _by_segment(once, bits), _by_segment(twice, bits)
+            return pd.DataFrame({"segment": list(one), "once": list(one.values()), "twice": [two.get(k, b"") for k in one]})
         for batch in batches:
             for text in batch["text"]:
-                found = list({d for d in _digests(text, min_chars) if d})
-                if found:
-                    at = _positions(found, bits)
-                    twice[at[once[at].all(axis=1)]] = True
-                    once[at] = True
-        used = np.flatnonzero(once.reshape(-1, _SEGMENT).any(axis=1))
-        yield pd.DataFrame({"segment": used, "once": _bits_set(once, used), "twice": _bits_set(twice, used)})
+                found = {d for d in _digests(text, min_chars) if d}
+                twice |= once & found
+                once |= found
+                if len(once) > _HELD_LINES:
+                    yield seen()
+                    once.clear()
+                    twice.clear()
+        yield seen()
     return docs.mapInPandas(build, "segment int, once binary, twice binary")
 
 
@@ -112,20 +125,31 @@ def _suspects(docs: DataFrame, twice: np.ndarray, min_chars: int, long_words: in
     return docs.mapInPandas(suspect, "id long, line binary, long boolean")
 
 
+def _filter_size(docs: DataFrame, max_bits: int) -> int:
+    """The power of two that gives every line of ``docs`` its bits, from one segment to ``max_bits``."""
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 0
+    return min(max_bits, max(_SEGMENT, 1 << (_LINE_BITS * lines - 1).bit_length()))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 2,
-                   min_chars: int = 1, keep_first: bool = True, filter_bits: int = 1 << 26,
+                   min_chars: int = 1, keep_first: bool = True, max_filter_bits: int = 1 << 31,
                    long_words: int | None = None) -> DataFrame:
     """The lines that each document should lose: ``doc_id, lines`` (digests of their keys).
 
     A line counts once for each document, and is repeated if at least
     ``min_docs`` documents have it, a line of more than ``long_words`` words
     if two have it: so long a passage is no chance. With ``keep_first`` the
-    document with the smallest id keeps it. The second filter is broadcast; ``filter_bits`` (a
-    power of two from 2**16) bounds its size whatever the corpus. An overfull
-    filter suspects more lines and so shuffles more digests, but every suspect
-    is counted exactly, so the result never changes.
+    document with the smallest id keeps it.
+
+    The filters grow with the number of lines. The second is broadcast, so
+    ``max_filter_bits`` (a power of two from 2**16) bounds it; 2**31 bits take
+    256 MB and suit 500 million lines. An overfull filter suspects more lines
+    and so shuffles more digests, but every suspect is counted exactly, so the
+    result never changes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    filter_bits = _filter_size(docs, max_filter_bits)
     twice = np.zeros((filter_bits // _SEGMENT, _SEGMENT // 8), np.uint8)
     for segment, packed in _merge_parts(_filter_parts(docs, filter_bits, min_chars)).toLocalIterator():
         twice[segment] = np.frombuffer(packed, np.uint8)

@@ -6,8 +6,9 @@ import re
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_boilerplate
+from pitwall.llm import line_dedup
 from pitwall.llm.decontaminate import contamination, drop_contaminated
-from pitwall.llm.line_dedup import drop_repeated_lines
+from pitwall.llm.line_dedup import _filter_size, drop_repeated_lines
 from pitwall.llm.order_minhash import fingerprint_text, likeness, with_fingerprint
 
 SCHEMA = "doc_id long, text string, line string, id string"
@@ -20,18 +21,32 @@ def _docs(spark, texts):
 def test_lines_that_documents_share(spark):
     texts = ["Menu\nfirst", " menu \nsecond\nsecond", "MENU\t", None, "", "\n", "É\nthird", "é\nlast\n" + "x" * 200_000]
     found = {r.doc_id: (r.text, r._n_lines, r._n_dropped) for r in
-             drop_repeated_lines(_docs(spark, texts), keep_first=False, filter_bits=1 << 16).collect()}
+             drop_repeated_lines(_docs(spark, texts), keep_first=False, max_filter_bits=1 << 16).collect()}
     assert found == {0: ("first", 2, 1), 1: ("second\nsecond", 3, 1), 2: ("", 1, 1), 3: (None, 1, 0), 4: ("", 1, 0),
                      5: ("\n", 2, 0), 6: (texts[6], 2, 0), 7: (texts[7], 3, 0)}
-    first = {r.doc_id: r.text for r in drop_repeated_lines(_docs(spark, texts), filter_bits=1 << 16).collect()}
+    first = {r.doc_id: r.text for r in drop_repeated_lines(_docs(spark, texts), max_filter_bits=1 << 16).collect()}
     assert (first[0], first[1], first[2]) == ("Menu\nfirst", "second\nsecond", "")
-    assert drop_repeated_lines(_docs(spark, []), filter_bits=1 << 16).count() == 0
+    assert drop_repeated_lines(_docs(spark, []), max_filter_bits=1 << 16).count() == 0
+
+
+def test_filters_grow_with_the_lines(spark):
+    docs = _docs(spark, ["a\nb\nc\nd" * 5000, None, ""])
+    assert _filter_size(docs, 1 << 31) == 1 << 16 and _filter_size(docs, 1 << 31) * 2 == _filter_size(docs.union(docs), 1 << 31)
+    assert _filter_size(docs.union(docs), 1 << 16) == 1 << 16 == _filter_size(docs.where("false"), 1 << 31)
+
+
+def test_lines_passed_on_in_parts_still_count(spark, monkeypatch):
+    """Every part of a task holds few lines here, so repeats meet only where the parts are merged."""
+    monkeypatch.setattr(line_dedup, "_HELD_LINES", 3)
+    texts = [f"own {k}\nshared {k % 40}\nother {k}" for k in range(80)]
+    found = drop_repeated_lines(_docs(spark, texts).coalesce(1), keep_first=False)
+    assert {r.doc_id: r.text for r in found.collect()} == {k: f"own {k}\nother {k}" for k in range(80)}
 
 
 def test_an_overfull_filter_changes_nothing(spark):
     texts = [f"shared {k % 700}\nown {k}" for k in range(1400)] * 2
     texts = [f"{t} {k // 1400}" for k, t in enumerate(texts)]
-    large, small = (drop_repeated_lines(_docs(spark, texts), filter_bits=bits).select("doc_id", "text") for bits in (1 << 20, 1 << 16))
+    large, small = (drop_repeated_lines(_docs(spark, texts), max_filter_bits=bits).select("doc_id", "text") for bits in (1 << 20, 1 << 16))
     assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()
 
 
