@@ -11,7 +11,8 @@ from pitwall.operators.quality import (
     check_relationship,
     check_unique,
 )
-from pitwall.plans.quality import quality_report
+from pitwall.plans.models import models
+from pitwall.plans.quality import checked_models, quality_report
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
@@ -29,6 +30,14 @@ def test_quality_report_matches_sql(spark, data_root, where):
     assert_same_rows(rows, rows_of_duck(duck(landing), sql.statement("quality_report")))
 
 
+def test_checked_models_hold_the_rows_and_keys_of_the_whole_ones(spark, data_root):
+    whole = models(spark, os.path.join(data_root, "odd"))
+    checked = checked_models(whole)
+    for model in dict.fromkeys(m for m, _, _ in CHECKS):
+        keys = list(dict.fromkeys(c for m, c, _ in CHECKS if m == model))
+        assert_same_rows(rows_of_spark(checked[model].select(*keys)), rows_of_spark(whole.model(model).select(*keys)))
+
+
 def test_checks_find_planted_defects(spark):
     # Small made-up key tables: one repeated key, one NULL key, one orphan.
     child = spark.createDataFrame(
