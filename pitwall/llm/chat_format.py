@@ -129,9 +129,12 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, co
 
     turn = F.struct(F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"),
                     F.coalesce(text_col, F.lit("")).alias("text"))
-    whole = (turns.groupBy(F.col(conv_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns")))
-    return whole.mapInPandas(encode, "conv_id long, text string, tokens array<int>, starts array<int>, "
-                                     "ends array<int>, mask array<boolean>")
+    # Beside a null, pandas would turn long ids into floats, so they pass as text.
+    whole = (turns.groupBy(F.col(conv_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+             .withColumn("conv_id", F.col("conv_id").cast("string")))
+    formatted = whole.mapInPandas(encode, "conv_id string, text string, tokens array<int>, starts array<int>, "
+                                          "ends array<int>, mask array<boolean>")
+    return formatted.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -149,5 +152,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
                               for r in batch.itertuples()],
                 "formatted_chars": batch["text"].str.len(),
             })
-    return formatted.mapInPandas(read, "conv_id long, turns array<struct<role: string, text: string>>, "
-                                       "loss_text string, formatted_chars long")
+    back = formatted.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
+        read, "conv_id string, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")
+    return back.withColumn("conv_id", F.col("conv_id").cast("long"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mixed
-from pitwall.llm import language_id, mixing, near_dedup, secret_scan, toxicity
+from pitwall.llm import chat_format, language_id, mixing, near_dedup, secret_scan, toxicity
 from pitwall.llm.order_minhash import with_fingerprint
 
 IDS = [4611686018427387905, 4611686018427387907, None]  # as floats, the first two are equal
@@ -30,6 +30,9 @@ def test_long_ids_stay_exact_beside_a_null(spark, docs):
     assert _ids(language_id.identify_languages(docs, {"aa": b"one two", "bb": b"six seven"})) == IDS
     assert _ids(secret_scan.scan_secrets(docs)) == IDS
     assert _ids(mixing.mix_sources(docs)) == IDS
+    turns = docs.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), "text")
+    back = chat_format.read_back(chat_format.format_conversations(turns).coalesce(1))
+    assert _ids(back.withColumnRenamed("conv_id", "doc_id")) == IDS
 
 
 def test_mix_keeps_rows_without_an_id_and_repeated_ones(spark, docs):
