@@ -23,14 +23,19 @@ _MEASURES = ["pit_in_time_seconds", "pit_out_time_seconds", "track_status_concat
 
 
 def _car(laps: DataFrame) -> list[str]:
-    return RACE + ["driver_number"] + ([ENTRY_CAR] if ENTRY_CAR in laps.columns else [])
+    return RACE + [ENTRY_CAR if ENTRY_CAR in laps.columns else "driver_number"]
 
 
 def single_laps(stg_laps: DataFrame, measures: list[str] = _MEASURES) -> DataFrame:
     """One row per car and lap number: the smallest non-NULL value of each
-    of ``measures`` among repeats. Laps without a car number are left out."""
-    return (stg_laps.where(F.col("driver_number").isNotNull()).groupBy(*_car(stg_laps), "lap_number")
+    of ``measures`` among repeats. Laps without a car number are left out.
+
+    Laps that come with their entry's partitioning column are grouped by it, in
+    the order that the first-load window left them in, so they are sorted once."""
+    car = _car(stg_laps)
+    laps = (stg_laps.where(F.col("driver_number").isNotNull()).groupBy(*car, "lap_number")
             .agg(*[F.min(c).alias(c) for c in measures]))
+    return laps.withColumn("driver_number", F.col(car[-1]))
 
 
 def _on_lap(laps: DataFrame, column: str, offset: int) -> Column:
@@ -83,10 +88,12 @@ def safety_car_stop_savings_of(stg_laps: DataFrame) -> DataFrame:
     laps = laps.withColumn("in_pits", in_pits)
     laps = laps.withColumns({"two_laps": F.col("lap_time_seconds") + _on_lap(laps, "lap_time_seconds", 1),
                              "stayed_out": ~F.col("in_pits") & ~_on_lap(laps, "in_pits", 1), "is_stop": _is_stop(laps)})
-    usual = laps.where("stayed_out").groupBy(*RACE, "lap_number").agg(F.avg("two_laps").alias("usual"))
-    status = final_status(F.col("track_status_concat"))
-    stops = (laps.where("is_stop").join(usual, [*RACE, "lap_number"])
-             .select(*RACE, status.alias("status"), (F.col("two_laps") - F.col("usual")).alias("loss")).where("loss IS NOT NULL"))
+    stop = F.struct(final_status(F.col("track_status_concat")).alias("status"), "two_laps")
+    stops = (laps.where("stayed_out OR is_stop").groupBy(*RACE, "lap_number")
+             .agg(F.avg(F.when(F.col("stayed_out"), F.col("two_laps"))).alias("usual"),
+                  F.collect_list(F.when(F.col("is_stop"), stop)).alias("stops"))
+             .select(*RACE, "usual", F.inline("stops"))
+             .select(*RACE, "status", (F.col("two_laps") - F.col("usual")).alias("loss")).where("loss IS NOT NULL"))
 
     def under(code: str) -> list[Column]:
         return [F.count_if(F.col("status") == code), F.avg(F.when(F.col("status") == code, F.col("loss")))]

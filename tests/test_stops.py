@@ -63,3 +63,9 @@ def test_stops_match_sql(spark, data_root, folder, job):
     expected = rows_of_duck(duck(landing), statement)
     assert expected or folder == "odd"
     assert_same_rows(rows_of_spark(df), expected)
+
+
+def test_stop_savings_read_and_sort_the_laps_once(spark, small_dir):
+    plan = stops.safety_car_stop_savings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("+- Sort [") == 1
