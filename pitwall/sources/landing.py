@@ -50,17 +50,21 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def _scan_race_folders(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Files of single races, where a column without any value may have any stored type.
-
-    A download that knows no value of a column cannot tell its type and stores
-    another one (the deletion flags of early seasons). Spark's batch reader
-    refuses such files and its row reader takes them, so this scan belongs to a
-    session of its own with the batch reader off; the caller's session keeps
-    its settings.
+def scan_race_folders(spark: SparkSession, schema: StructType, path: str, any_type: bool = False) -> DataFrame:
+    """Files kept in one folder per race.
+
+    Spark lists many folders with a task for each, which for races of about a
+    thousand rows takes longer than reading them; here each task lists many.
+    ``any_type`` takes files where a column without any value has another type:
+    a download that knows no value of a column cannot tell its type (the deletion
+    flags of early seasons). Spark's batch reader refuses such files and its row
+    reader takes them. Both are settings of a session of the scan's own; the
+    caller's session keeps its settings.
     """
     session, view = spark.newSession(), f"races_{uuid.uuid4().hex}"
-    session.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 2 * spark.sparkContext.defaultParallelism)
+    if any_type:
+        session.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
     session.read.schema(schema).parquet(path).createGlobalTempView(view)
     try:
         return spark.table(f"global_temp.{view}")
@@ -75,7 +79,7 @@ def scan_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if files.exists(path):
         return spark.read.schema(schema).parquet(table_path(root, table))
-    return _scan_race_folders(spark, schema, f"{root.rstrip('/')}/{RACE_FOLDERS[table]}")
+    return scan_race_folders(spark, schema, f"{root.rstrip('/')}/{RACE_FOLDERS[table]}", any_type=True)
 
 
 def scan_lap_files(spark: SparkSession, path: str) -> DataFrame:

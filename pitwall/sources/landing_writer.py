@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.schemas import LANDED_LAP_FIELDS, LANDED_RESULT_SCHEMA, LANDED_LAP_SCHEMA
-from pitwall.sources.landing import attach_event_name, normalize_temporal
+from pitwall.sources.landing import attach_event_name, normalize_temporal, scan_race_folders
+from pitwall.sources.storage import fresh_dir
 
 # Lap columns in the order a landed lap folder is read back: the race first,
 # the landing columns next, LapStartDate last.
@@ -34,10 +35,14 @@ def latest_files(rows: DataFrame) -> DataFrame:
     """Rows of each race's latest landing only.
 
     The latest time per race is a partial aggregate, so even a race with a
-    very large share of rows is reduced on each task before the shuffle.
+    very large share of rows is reduced on each task before the shuffle. The
+    times are stored first: Spark then knows how few they are and filters the
+    rows where it reads them, rather than shuffling them all for the join.
     """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "latest")
     latest = rows.groupBy("year", "event_id").agg(F.max("landed_at").alias("landed_at"))
-    return rows.join(latest, ["year", "event_id", "landed_at"], "left_semi")
+    latest.write.parquet(path)
+    return rows.join(spark.read.schema(latest.schema).parquet(path), ["year", "event_id", "landed_at"], "left_semi")
 
 
 def land_races(rows: DataFrame, cal: DataFrame, root: str) -> None:
@@ -61,8 +66,8 @@ def land_results(results: DataFrame, cal: DataFrame, root: str) -> None:
 
 def read_landed_lap_folders(spark: SparkSession, root: str) -> DataFrame:
     """Landed lap folders read back as landed, race taken from the folders."""
-    return spark.read.schema(LANDED_LAP_SCHEMA).parquet(root).select(*LANDED_LAP_READBACK)
+    return scan_race_folders(spark, LANDED_LAP_SCHEMA, root).select(*LANDED_LAP_READBACK)
 
 
 def read_landed_result_folders(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LANDED_RESULT_SCHEMA).parquet(root)
+    return scan_race_folders(spark, LANDED_RESULT_SCHEMA, root)

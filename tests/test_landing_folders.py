@@ -1,6 +1,7 @@
 """Landings kept as one folder per race read like landed tables."""
 
 import datetime as dt
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,3 +55,30 @@ def test_downloaded_types_and_event_names_are_fixed_on_landing(spark, tmp_path):
     landing_writer.land_results(results, cal, f"{tmp_path}/results")
     names = landing_writer.read_landed_result_folders(spark, f"{tmp_path}/results")
     assert {(r.event_id, r.event_name) for r in names.collect()} == {(1, "East_West_Grand_Prix"), (7, None)}
+
+
+def _tasks(spark, job):
+    """Number of Spark tasks that ``job`` runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for found in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(found).stageIds}
+    return sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
+def test_many_race_folders_are_listed_by_few_tasks(spark, tmp_path):
+    races = spark.range(120).selectExpr("2023L AS year", "id AS event_id", "'44' AS DriverNumber")
+    races.coalesce(1).write.partitionBy("year", "event_id").parquet(f"{tmp_path}/laps")
+    for read in (lambda: landing_writer.read_landed_lap_folders(spark, f"{tmp_path}/laps"), lambda: landing.landed_laps(spark, str(tmp_path))):
+        assert 0 < _tasks(spark, read) < 60
+        assert read().count() == 120
+
+
+def test_only_rows_of_latest_files_are_shuffled(spark, small_dir):
+    rows = landing.scan_lap_files(spark, landing.table_path(small_dir, "lap_timing"))
+    plan = landing_writer.latest_files(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
