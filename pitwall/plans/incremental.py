@@ -103,14 +103,17 @@ def update_models(warehouse: StandingWarehouse) -> DataFrame:
     build(DIMENSION, {"stg_results": results}).write.parquet(f"{warehouse.root}/{DIMENSION}/{version}")
     dimension = spark.read.parquet(f"{warehouse.root}/{DIMENSION}/{version}")
     statuses, touched = build(STATUS, {"stg_laps": new_laps}), added.select(*RACE)
+    # Only seasons with new rows can change: the dimension's keys hold the year.
+    seasons = F.col("year").isin([r["year"] for r in touched.select("year").distinct().collect()])
+    laps, results = laps.where(seasons), results.where(seasons)
     if last:
         statuses = statuses.union(warehouse.model(STATUS)).distinct()
-        touched = touched.union(_races_with_other_keys(warehouse.model(DIMENSION), dimension, [laps, results]))
+        before = warehouse.model(DIMENSION).where(seasons)
+        touched = touched.union(_races_with_other_keys(before, dimension.where(seasons), [laps, results]))
     statuses.coalesce(1).write.parquet(f"{warehouse.root}/{STATUS}/{version}")
     touched = touched.distinct().checkpoint()
-    seasons = F.col("year").isin([r["year"] for r in touched.select("year").distinct().collect()])
 
-    built = {name: rows.where(seasons).join(touched, RACE, "left_semi") for name, rows in (("stg_laps", laps), ("stg_results", results))}
+    built = {name: rows.join(touched, RACE, "left_semi") for name, rows in (("stg_laps", laps), ("stg_results", results))}
     built[DIMENSION] = dimension
     digests, changed = {}, []
     for name in FACTS:
@@ -142,6 +145,17 @@ def load_and_update(warehouse: StandingWarehouse, laps: DataFrame, results: Data
         return update_models(warehouse).checkpoint()
 
 
+def _by_half_year(landed: DataFrame, path: str) -> DataFrame:
+    """Landed rows stored once by the half-year (UTC) in which they landed, named
+    by its first day in ``batch_start``, so that reading a half-year reads no other."""
+    zone = landed.sparkSession.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp("landed_at", zone))
+    half = F.make_date(F.year(day), F.when(F.month(day) > 6, 7).otherwise(1), F.lit(1))
+    rows = landed.withColumn("batch_start", half)
+    rows.hint("rebalance", "batch_start").write.partitionBy("batch_start").parquet(path)
+    return landed.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def incremental_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Bring a warehouse up to date with a landing, half a year of files at a time.
 
@@ -149,10 +163,9 @@ def incremental_refresh(spark: SparkSession, root: str, warehouse: str | None =
     changed. Without ``warehouse`` the run starts an empty one.
     """
     standing = StandingWarehouse(spark, warehouse or fresh_dir(spark, "standing"))
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    landed = F.to_date(F.to_utc_timestamp("landed_at", zone))
-    half = F.make_date(F.year(landed), F.when(F.month(landed) > 6, 7).otherwise(1), F.lit(1))
-    laps, results = (rows.withColumn("batch_start", half) for rows in (landed_laps(spark, root), landed_results(spark, root)))
+    batches = fresh_dir(spark, "batches")
+    laps = _by_half_year(landed_laps(spark, root), f"{batches}/laps")
+    results = _by_half_year(landed_results(spark, root), f"{batches}/results")
     starts = sorted(r["batch_start"] for r in laps.select("batch_start").union(results.select("batch_start")).distinct().collect())
     changes = [load_and_update(standing, *(rows.where(F.col("batch_start") == start).drop("batch_start") for rows in (laps, results)))
                .select(F.lit(start).alias("batch_start"), "*") for start in starts]

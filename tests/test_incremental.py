@@ -78,3 +78,14 @@ def test_a_stopped_update_is_made_up_for(spark, small_dir, monkeypatch):
     races = laps.select("year", "event_id").union(results.select("year", "event_id")).distinct().count()
     assert load_and_update(warehouse, laps, results).count() == races
     assert warehouse.model("fct_results").count() > 0 and update_models(warehouse).isEmpty()
+
+
+def test_each_half_year_reads_only_its_own_files(spark, small_dir, monkeypatch):
+    files = []
+
+    def read(standing, laps, results):
+        files.append({row[0] for row in laps.select(F.input_file_name()).distinct().collect()})
+        return spark.createDataFrame([], incremental.CHANGE_SCHEMA)
+    monkeypatch.setattr(incremental, "load_and_update", read)
+    incremental_refresh(spark, small_dir)
+    assert len(files) > 1 and sum(map(len, files)) == len(set().union(*files))
