@@ -1,10 +1,9 @@
 """Which tokens of two tokenizers cover the same text.
 
-Each text is encoded whole by both tokenizers. Where a token that begins with a
-space starts at the same byte in both, the two encodings are known to agree, so
-the document falls apart there into small windows, mostly a word each. A
-window's alignment depends only on its token ids; it is worked out once and
-kept by the pair of id tuples.
+No token of either vocabulary crosses from a word into the space after it, so
+both encodings and their alignment fall apart there. A word, with the space
+before it, is encoded and aligned once and then remembered; of each text only
+the words not seen before pass through the tokenizers, together.
 """
 
 from __future__ import annotations
@@ -30,20 +29,22 @@ from pitwall.sources.storage import fresh_dir
 RANKS_FILE, BYTES_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 100_000  # windows that a task keeps
+REMEMBERED = 100_000  # words that a task keeps
+LONGEST = 50  # characters of a word that is kept; longer ones seldom return
 FREQUENT = 200_000  # the most common id pairs, looked up without a shuffle
 _SPACE = "▁"  # stands for a space in pieces
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
+_WORD_END = re.compile(r"(?<=\S)(?= )")
+_NOWHERE = re.compile(r"(?!)")
 _BLANKS = re.compile(r"\s{100000}")  # a run that overflows the stack of the faster encoder
 
 
 class Vocabulary:
-    """The bytes of each token id, with their lengths and whether they begin with a space."""
+    """The bytes of each token id, with their lengths."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
     def text(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -56,7 +57,7 @@ def piece_bytes(piece: str) -> bytes:
 
 
 class Aligner:
-    """Both tokenizers of one folder, and the alignments of windows seen so far."""
+    """Both tokenizers of one folder, and the alignments of words seen so far."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -66,7 +67,13 @@ class Aligner:
         self.a = Vocabulary(sorted(ranks, key=ranks.get))
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES_FILE))
         self.b = Vocabulary([piece_bytes(self.pieces.id_to_piece(k)) for k in range(self.pieces.get_piece_size())])
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        crossing = any(b" " in token.lstrip(b" ") for token in self.b.tokens)
+        self.cut = _NOWHERE if crossing else _WORD_END
+        self.size = max(len(self.a.tokens), len(self.b.tokens))
+        # Every id as it stands in groups: within a side, at the end of the first side, at the end of the second.
+        self.written = [f"{k}{mark}" for mark in ",|;" for k in range(self.size)]
+        self.widths = np.array([len(w) for w in self.written], np.int64)
+        self.windows: dict[str, tuple[int, int, str, bytes]] = {}
 
     def encode_bytes(self, text: str) -> list[int]:
         """Byte-level token ids; strings of special tokens count as ordinary text."""
@@ -76,49 +83,60 @@ class Aligner:
             return slower.encode(text, add_special_tokens=False).ids
         return self.encoding.encode_ordinary(text)
 
-    def align_window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
-        """The window's groups as text, and its linked id pairs, a in the upper half of 64 bits."""
-        a, b = a.tolist(), b.tolist()
-        groups, links, first_a, first_b, i, j = [], [], 0, 0, 0, 0
-        end_a, end_b = len(self.a.tokens[a[0]]), len(self.b.tokens[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|{','.join(map(str, b[first_b:j + 1]))}")
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return ";".join(groups), np.array(links, np.int64).tobytes()
-            if step_a:
-                i += 1
-                end_a += len(self.a.tokens[a[i]])
-            if step_b:
-                j += 1
-                end_b += len(self.b.tokens[b[j]])
+    def align_words(self, words: list[str]) -> list[tuple[int, int, str, bytes]] | None:
+        """Per word its token counts, its groups as text, each with a semicolon after it, and its linked id pairs.
+
+        A pair has the first id in the upper half of 64 bits. None if the tokenizers do not both keep the words' bytes.
+        """
+        text = "".join(words)
+        whole, a, b = text.encode("utf-8", "replace"), self.encode_bytes(text), self.pieces.encode(text[1:])  # it adds the space
+        if self.a.text(a) != whole or self.b.text(b) != whole:
+            return None
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        in_a, in_b = np.zeros(len(whole) + 1, bool), np.zeros(len(whole) + 1, bool)
+        in_a[ends_a] = in_b[ends_b] = True
+        # Between two neighbouring ends lies the overlap of exactly one pair of tokens.
+        ends = np.flatnonzero(in_a | in_b)
+        links = (a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]).tobytes()
+
+        # A group's tokens stand together, those of the first side before those of the second.
+        last_a, last_b = in_b[ends_a], in_a[ends_b]
+        groups_a, groups_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        through_a, through_b = np.flatnonzero(last_a) + 1, np.append(0, np.flatnonzero(last_b) + 1)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + through_b[groups_a]] = a + self.size * last_a
+        order[np.arange(len(b)) + through_a[groups_b]] = b + 2 * self.size * last_b
+        groups = "".join(map(self.written.__getitem__, order.tolist()))
+
+        word_ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in words])
+        to_a, to_b, to_link = (np.searchsorted(x, word_ends, "right") for x in (ends_a, ends_b, ends))
+        to_group = np.cumsum(self.widths[order])[to_a + to_b - 1]
+        from_group, from_link = ([0, *x[:-1].tolist()] for x in (to_group, 8 * to_link))
+        return list(zip(np.diff(to_a, prepend=0).tolist(), np.diff(to_b, prepend=0).tolist(),
+                        [groups[i:k] for i, k in zip(from_group, to_group.tolist())],
+                        [links[i:k] for i, k in zip(from_link, (8 * to_link).tolist())]))
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray] | None:
         """Token counts, groups and linked pairs of a text; None if the tokenizers do not both keep its bytes."""
         if not text:
             return None
-        whole = b" " + text.encode("utf-8", "replace")
-        a, b = self.encode_bytes(" " + text), self.pieces.encode(text)
-        if self.a.text(a) != whole or self.b.text(b) != whole:
-            return None
-        a, b = np.array(a, np.int32), np.array(b, np.int32)
-        start_a, start_b = (np.cumsum(v.lengths[ids]) - v.lengths[ids] for v, ids in ((self.a, a), (self.b, b)))
-        mark_a, mark_b = np.flatnonzero(self.a.spaced[a]), np.flatnonzero(self.b.spaced[b])
-        _, in_a, in_b = np.intersect1d(start_a[mark_a], start_b[mark_b], assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = [*mark_a[in_a].tolist(), len(a)], [*mark_b[in_b].tolist(), len(b)]
-        bytes_a, bytes_b, found = a.tobytes(), b.tobytes(), []
-        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            ids = bytes_a[4 * i:4 * k], bytes_b[4 * j:4 * m]
-            window = self.windows.get(ids)
-            if window is None:
-                if len(self.windows) >= REMEMBERED:
-                    self.windows.clear()
-                window = self.windows[ids] = self.align_window(a[i:k], b[j:m])
-            found.append(window)
-        return len(a), len(b), ";".join([w[0] for w in found]), np.frombuffer(b"".join([w[1] for w in found]), np.int64)
+        words = self.cut.split(" " + text)
+        found = list(map(self.windows.get, words))
+        if None in found:
+            # White space that ends a text is the last of the unseen words too, so it is still encoded as an end.
+            unseen = list(dict.fromkeys(w for w, window in zip(words, found) if window is None))
+            aligned = self.align_words(unseen)
+            if aligned is None:
+                return None
+            fresh = dict(zip(unseen, aligned))
+            found = [window or fresh[w] for w, window in zip(words, found)]
+            kept = [w for w in unseen if len(w) <= LONGEST][:REMEMBERED]
+            if len(self.windows) + len(kept) > REMEMBERED:
+                self.windows.clear()
+            self.windows.update((w, fresh[w]) for w in kept)
+        n_a, n_b, groups, links = zip(*found)
+        return sum(n_a), sum(n_b), "".join(groups)[:-1], np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)

@@ -86,5 +86,37 @@ def test_few_windows_are_remembered(folder, monkeypatch):
     assert first[2] == large.align(text)[2] and len(small.windows) <= 2
 
 
+def test_words_seen_before_are_not_encoded_again(folder, monkeypatch):
+    aligner, encoded = Aligner(folder), []
+    encode = aligner.encode_bytes
+    monkeypatch.setattr(aligner, "encode_bytes", lambda text: encoded.append(text) or encode(text))
+    for text in ("red green red  blue green", "green red", "blue green white"):
+        aligner.align(text)
+    assert encoded == [" red green  blue", " blue white"]
+
+
+def test_remembered_words_align_as_in_whole_texts(folder):
+    aligner = Aligner(folder)
+    # Made up: white space of several kinds and lengths, between words, at a text's ends and alone.
+    texts = ["a b", "a  b ", "b a ", " a\n b  a", "a\u3000b \x1c a", "  ", "b\t a's 12", "a's 12 b\n ", "東京 a 東京", "a ▁ b", "a b"]
+    for text, (n_a, n_b, groups, links) in zip(texts, _expected(texts, folder)):
+        assert (aligner.align(text) or (0, 0, "", []))[:3] == (n_a, n_b, groups), text
+        if groups:
+            assert [(x >> 32, x & 0xFFFFFFFF) for x in aligner.align(text)[3].tolist()] == links, text
+
+
+def test_pieces_that_cross_words(folder, tmp_path):
+    with open(tmp_path / "piece_bpe_32k.model", "wb") as model:
+        sentencepiece.SentencePieceTrainer.train(
+            sentence_iterator=iter(["to be or not to be"] * 50), model_writer=model, vocab_size=290, model_type="bpe", byte_fallback=True,
+            split_by_whitespace=False, normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False)
+    for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"):
+        os.symlink(os.path.join(folder, name), tmp_path / name)
+    aligner, texts = Aligner(str(tmp_path)), ["to be or not to be", "not to be", "or to be"]
+    assert any(" " in token.strip().decode("utf-8", "replace") for token in aligner.b.tokens)
+    for text, expected in zip(texts, _expected(texts, str(tmp_path))):
+        assert aligner.align(text)[:3] == expected[:3], text
+
+
 def test_empty_table(spark, folder):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), folder).isEmpty()
