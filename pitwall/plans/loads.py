@@ -42,6 +42,7 @@ from pitwall.sources.storage import fresh_dir
 
 LAP_KEY = ["year", "event_id", ENTRY_CAR, "LapNumber"]
 RESULT_KEY = ["year", "event_id", "DriverNumber"]
+FILE = ["year", "event_id", "landed_at"]  # what names a landed file
 
 
 def keyed_laps(conformed: DataFrame) -> DataFrame:
@@ -85,15 +86,16 @@ def merge_season(table: RawTable, keyed: DataFrame, key: list[str], year: int) -
     return merge_seasons(table, keyed, key, [year])
 
 
-def load_files(table: RawTable, keyed: DataFrame) -> int:
+def load_files(table: RawTable, keyed: DataFrame, files: DataFrame | None = None) -> int:
     """Load landed rows that hold one file of each race, all at once; returns the rows inserted.
 
     Files that earlier loads have read are left out. Of the others, every row
-    with a new id and every keyless row goes in once.
+    with a new id and every keyless row goes in once. ``files`` are the files of
+    the rows, if the caller has them listed; otherwise the rows are read for it.
     """
-    file = ["year", "event_id", "landed_at"]
-    rows = keyed.join(table.loaded_files(), file, "left_anti")
-    files = rows.select(*file).distinct().checkpoint()
+    known = table.loaded_files()
+    rows = keyed.join(known, FILE, "left_anti")
+    files = (keyed if files is None else files).select(*FILE).distinct().join(known, FILE, "left_anti").checkpoint()
     covered = {r["year"]: r["until"] for r in files.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
     if not covered:
         return 0

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import sanitize_event_name
-from pitwall.plans.loads import Warehouse, load_files
+from pitwall.plans.loads import FILE, Warehouse, load_files
 from pitwall.sources.landing import LAP_TABLE, RACE_FOLDERS, RESULT_TABLE, conform_laps, landed_results, normalize_temporal, scan_landed
 
 RACE = ["year", "event_id"]
@@ -75,14 +75,16 @@ def ingest_sessions(laps: DataFrame, results: DataFrame, cal: DataFrame, folder:
             (normalize_temporal(rows, keep=("landed_at",)).hint("rebalance", *RACE)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RACE).parquet(f"{landing}/{RACE_FOLDERS[table]}"))
     failed = spark.createDataFrame(each_race(land, names), "year long, event_id long, error string")
-    lap_files = scan_landed(spark, landing, LAP_TABLE)
-    whole = [rows.join(failed, RACE, "left_anti") for rows in (conform_laps(lap_files), landed_results(spark, landing))]
+    # Spark knows no size for this short list and would shuffle every lap to join it.
+    laps_landed, results_landed = (rows.join(F.broadcast(failed), RACE, "left_anti")
+                                   for rows in (scan_landed(spark, landing, LAP_TABLE), landed_results(spark, landing)))
+    lap_files = laps_landed.groupBy(*FILE).agg(F.min("LapStartDate").alias("first_lap_start")).checkpoint()
     warehouse = Warehouse(spark, f"{folder}/raw").ensure()
-    load_files(warehouse.laps, whole[0])
-    load_files(warehouse.results, whole[1])
+    load_files(warehouse.laps, conform_laps(laps_landed), lap_files)
+    load_files(warehouse.results, results_landed)
     stored_laps = warehouse.laps.read().groupBy(*RACE).agg(F.count("*").alias("laps"), F.sum("LapTime").alias("lap_seconds"))
     stored_results = warehouse.results.read().groupBy(*RACE).agg(F.count("*").alias("results"), F.max("Time").alias("winner_seconds"))
-    starts = lap_files.groupBy(*RACE).agg(F.min("LapStartDate").alias("first_lap_start"))
+    starts = lap_files.groupBy(*RACE).agg(F.min("first_lap_start").alias("first_lap_start"))
     report = (stored_laps.join(stored_results, RACE, "full").join(names, RACE).join(starts, RACE, "left")
               .select(*RACE, "event_name", F.coalesce("laps", F.lit(0)).alias("laps"), F.coalesce("results", F.lit(0)).alias("results"),
                       "lap_seconds", "winner_seconds", "first_lap_start"))

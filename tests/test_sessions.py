@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import iso_timestamp
+from pitwall.plans import sessions
 from pitwall.plans.sessions import each_race, ingest_sessions
 from pitwall.schemas import LANDED_LAP_FIELDS, LANDED_RESULT_FIELDS
 from pitwall.sources.storage import fresh_dir
+from tests.test_plans import plan_text
 
 UTC = dt.timezone.utc
 LANDED = dt.datetime(2023, 4, 1, tzinfo=UTC)
@@ -43,6 +45,34 @@ def test_races_of_the_calendar_are_stored(spark, download):
     assert done.failed.isEmpty()
 
 
+def test_landed_races_are_loaded_without_a_shuffle_for_the_failed_ones(spark, download, monkeypatch):
+    load, plans = sessions.load_files, []
+
+    def loaded(table, rows, *files):
+        plans.append(plan_text(rows, spark))
+        return load(table, rows, *files)
+    monkeypatch.setattr(sessions, "load_files", loaded)
+    ingest_sessions(*download, fresh_dir(spark, "sessions-test"))
+    assert len(plans) == 2 and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_repeats_and_missing_values_are_stored(spark, download):
+    laps, results, cal = download
+    event = F.col("event_id")
+    laps = laps.where(event != 1).withColumns({  # made-up gaps: race 2 has no dates, race 3 no lap numbers
+        "LapStartDate": F.when(event != 2, F.col("LapStartDate")), "LapNumber": F.when(event != 3, F.col("LapNumber"))})
+    done = ingest_sessions(laps.union(laps), results.union(results), cal, fresh_dir(spark, "sessions-test"))
+    start = "2023-03-26T01:30:01.000000Z"
+    assert [(r.event_id, r.laps, r.results, r.first_lap_start) for r in done.report.orderBy("event_id").collect()] == [
+        (1, 0, 2, None), (2, 8, 2, None), (3, 8, 2, start), (5, 8, 0, start)]
+
+
+def test_an_empty_download_stores_nothing(spark, download):
+    laps, results, cal = download
+    done = ingest_sessions(laps.limit(0), results.limit(0), cal, fresh_dir(spark, "sessions-test"))
+    assert done.report.isEmpty() and done.failed.isEmpty()
+
+
 @pytest.mark.parametrize("broken", ["laps", "results"])
 def test_a_broken_race_is_reported_and_the_others_go_on(spark, download, broken):
     laps, results, cal = download
