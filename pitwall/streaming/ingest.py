stream_landed_laps: compare landings only for races that landed more than once

Symptom: Every streamed lap was shuffled by its key to find the key's first landing, though most races land once, and the batch was read four times from the cache.
Evidence: On 2.05 million laps the job wrote 499 MB of shuffle and took 0.64 GB of disk; projected to 30 GB, disk was 5.64 times the input.
Fix: The batch's files are listed once and stored. Only laps of races with several landings go through the comparison; all others are stored as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 1219 s, shuffle 5.64 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 9.42 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 218 -> 252 MB; at 6 GB of input CPU 5624 -> 4478 s, shuffle 35.37 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 66.06 -> 51.88 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 252 -> 302 MB; with hot keys, at 1 GB of input CPU 1243 -> 1148 s, shuffle 5.39 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 9.44 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 185 -> 252 MB.

@@ -16,32 +16,52 @@ state the merge consults, so nothing grows in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.first_load import keep_first_landing
-from pitwall.plans.loads import LAP_KEY, RESULT_KEY, keyed_laps, keyed_results
+from pitwall.plans.loads import FILE, LAP_KEY, RESULT_KEY, keyed_laps, keyed_results
 from pitwall.schemas import LANDED_LAP_SCHEMA, LANDED_RESULT_SCHEMA
 from pitwall.sources.landing import LAP_TABLE, RESULT_TABLE, conform_laps, conform_results, table_path
 from pitwall.sources.raw_tables import RawTable, lap_table, new_rows, result_table
 from pitwall.sources.storage import fresh_dir
 
 
+def stored_files(batch: DataFrame) -> DataFrame:
+    """The landed files of the micro-batch, stored so that Spark knows how few they are."""
+    spark, path = batch.sparkSession, fresh_dir(batch.sparkSession, "arrivals")
+    files = batch.select(*FILE).distinct()
+    files.write.parquet(path)
+    return spark.read.schema(files.schema).parquet(path)
+
+
+def first_arrivals(batch: DataFrame, files: DataFrame, has_key: Column, key: list[str]) -> DataFrame:
+    """Rows of each key's earliest landing, and every row without a key.
+
+    A key holds its race, so only races that landed more than once have landings
+    to compare. The rows of all others are first as they are and need no shuffle.
+    """
+    again = files.groupBy("year", "event_id").agg(F.count("*").alias("landings")).where("landings > 1")
+    rows = batch.join(again, ["year", "event_id"], "left")
+    compared = has_key & F.col("landings").isNotNull()
+    alone = rows.where(~compared & (~has_key | F.col("landed_at").isNotNull()))
+    return keep_first_landing(rows.where(compared), key).unionByName(alone).drop("landings")
+
+
 def merge_arrivals(table: RawTable, batch: DataFrame, key: list[str], name: str) -> None:
     """Merge the micro-batch ``name`` of keyed landed rows into ``table``, unless it is stored already."""
     if table.has_batch(name):
         return
     id_col = table.id_col
-    keyed = keep_first_landing(batch.where(table.has_key()), key)
-    keyless = batch.where(~table.has_key())
-    arrivals = table.add_id(keyed.unionByName(keyless)).withColumn("loaded_at", F.col("landed_at"))
+    files = stored_files(batch)
+    arrivals = table.add_id(first_arrivals(batch, files, table.has_key(), key)).withColumn("loaded_at", F.col("landed_at"))
     covered = {r["year"]: r["until"] for r in
-               batch.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
+               files.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
     # Only the seasons in the batch can hold its ids, so the stored side is
     # pruned to those season partitions before the anti join.
     stored = table.read().where(F.col("year").isin(list(covered)))
     fresh = new_rows(arrivals, stored, id_col)
-    table.write_load(fresh, covered, batch, name)
+    table.write_load(fresh, covered, files, name)
 
 
 def ingest_stream(spark: SparkSession, source: str, schema, prepare, table: RawTable,

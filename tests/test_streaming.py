@@ -1,11 +1,14 @@
 """Streaming ingestion against SQL, and idempotent re-delivery of a batch."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import sql
 from pitwall.plans.loads import LAP_KEY, keyed_laps, merge_season
+from pitwall.schemas import CONFORMED_LAP_FIELDS
 from pitwall.sources.landing import landed_laps
 from pitwall.sources.raw_tables import lap_table
 from pitwall.sources.storage import fresh_dir
@@ -66,3 +69,28 @@ def test_stream_adds_to_a_table_that_a_load_has_filled(spark, small_dir):
     merge_arrivals(table, laps.where(f"year = {second}"), LAP_KEY, "stream#0")
     added = table.read().where(f"year = {second}").count()
     assert added > 0 and table.read().count() == before + added
+
+
+def test_only_races_that_landed_again_are_compared(spark, monkeypatch):
+    early, late = dt.datetime(2023, 4, 1), dt.datetime(2023, 4, 2)
+    # Made-up laps: race 2 landed twice; there are repeats and laps without a car, a number or a landing time.
+    laps = spark.createDataFrame(
+        [(2023, 1, "1", 1, early), (2023, 1, "1", 1, early), (2023, 1, None, 1, early), (2023, 1, "1", None, early),
+         (2023, 2, "1", 1, early), (2023, 2, "1", 1, late), (2023, 2, "1", 2, late), (2023, 2, None, None, early),
+         (2023, 2, None, None, late), (2023, 3, "1", 1, None)],
+        "year long, event_id long, DriverNumber string, LapNumber long, landed_at timestamp")
+    laps = keyed_laps(laps.select("*", *[F.lit(None).cast(t).alias(c) for c, t in CONFORMED_LAP_FIELDS if c not in laps.columns]))
+    keep, compared = ingest.keep_first_landing, set()
+
+    def kept(rows, key):
+        compared.update(r.event_id for r in rows.select("event_id").collect())
+        return keep(rows, key)
+    monkeypatch.setattr(ingest, "keep_first_landing", kept)
+    table = lap_table(spark, f"{fresh_dir(spark, 'landed-again')}/laps_raw").ensure()
+    merge_arrivals(table, laps, LAP_KEY, "stream#0")
+    merge_arrivals(table, laps.limit(0), LAP_KEY, "stream#1")
+    stored = [(r.event_id, r.DriverNumber, r.LapNumber, r.loaded_at) for r in table.read().collect()]
+    assert sorted(stored, key=str) == sorted([
+        (1, "1", 1, early), (1, "1", 1, early), (1, None, 1, early), (1, "1", None, early),
+        (2, "1", 1, early), (2, "1", 2, late), (2, None, None, early), (2, None, None, late)], key=str)
+    assert compared == {2}
