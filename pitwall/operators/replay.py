@@ -104,7 +104,8 @@ def loads_in_turn(rows: DataFrame, files: DataFrame, has_key: Column, key: list,
 
     if files.where("keyless > 0").isEmpty():
         return first.select(*columns)
-    catalog = load_catalog(files)
+    # Four joins use the ranked times; stored, they are ranked once.
+    catalog = load_catalog(files).checkpoint()
     spans = file_spans(files, catalog)
     keyless = add_id(rows.where(~has_key))
     expanded = (

@@ -67,7 +67,7 @@ def merge_seasons(table: RawTable, keyed: DataFrame, key: list[str], years: list
     """
     rows = keyed if years is None else keyed.where(F.col("year").isin(list(years)))
     files = landed_files(rows, table.has_key()).checkpoint()
-    known = table.loaded_files()
+    known = table.loaded_files().checkpoint()  # several steps below ask for it
     fresh = files.join(known, ["year", "event_id", "landed_at"], "left_anti")
     pending = {r["year"]: r["until"] for r in fresh.groupBy("year").agg(F.max("landed_at").alias("until")).collect()}
     if not pending:

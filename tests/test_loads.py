@@ -129,3 +129,34 @@ def test_interrupted_season_is_loaded_later(spark, small_dir, monkeypatch, step,
     again = loads.merge_season(table, laps, loads.LAP_KEY, years[0])
     assert again == (0 if step == "commit" and after else expected[0])
     assert_same_rows(rows_of_spark(table.read()), rows_of_spark(whole.read()))
+
+
+def test_landing_times_are_ranked_once(spark, small_dir):
+    from pitwall.operators.replay import landed_files, loads_in_turn
+    from pitwall.sources.landing import landed_laps
+    from pitwall.sources.raw_tables import lap_table
+    from tests.test_plans import plan_text
+    table, laps = lap_table(spark, "unused"), loads.keyed_laps(landed_laps(spark, small_dir))
+    files = landed_files(laps, table.has_key()).checkpoint()
+    assert not files.where("keyless > 0").isEmpty()
+    plan = plan_text(loads_in_turn(laps, files, table.has_key(), loads.LAP_KEY, table.add_id, table.columns), spark)
+    windows = [line for line in plan.splitlines() if line.startswith("(") and line.endswith(") Window")]
+    assert len(windows) == 2  # the first landing of a key and the next landing of a race
+
+
+def test_keyless_and_repeated_laps_of_loaded_files(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from pitwall.schemas import CONFORMED_LAP_FIELDS
+    from pitwall.sources.raw_tables import lap_table
+    from pitwall.sources.storage import fresh_dir
+    one, two = dt.datetime(2023, 4, 1), dt.datetime(2023, 4, 2)
+    # Made-up laps of two races, each with a lap that has no number; the first race repeats a lap.
+    laps = spark.createDataFrame([(2023, 1, 1, one), (2023, 1, 1, one), (2023, 1, None, one), (2023, 2, 1, two), (2023, 2, None, two)],
+                                 "year long, event_id long, LapNumber long, landed_at timestamp")
+    laps = loads.keyed_laps(laps.select("*", *[F.lit(None).cast(t).alias(c) for c, t in CONFORMED_LAP_FIELDS if c not in laps.columns]))
+    table = lap_table(spark, f"{fresh_dir(spark, 'keyless')}/laps_raw").ensure()
+    assert loads.merge_season(table, laps.where("event_id = 1"), loads.LAP_KEY, 2023) == 3
+    assert loads.merge_season(table, laps, loads.LAP_KEY, 2023) == 3  # race 2, and once more the first race's lap without a number
+    assert loads.merge_season(table, laps, loads.LAP_KEY, 2023) == 0
+    assert loads.merge_season(table, laps.limit(0), loads.LAP_KEY, 2023) == 0
